@@ -2,20 +2,26 @@
 
 Iterative jobs (itemset levels, k-means steps) and results that several later steps
 read are staged once. When the cluster names a shared checkpoint folder
-(``spark.checkpoint.dir``) the stage is a reliable checkpoint, which both cuts the
-lineage and survives the loss of the executors that computed it; without one it falls
-back to a memory-and-disk cache, which Spark recomputes from lineage if needed.
+(``spark.checkpoint.dir``) a stage is written there as a Parquet table and read back:
+that cuts the lineage, survives the loss of the executors that computed it, costs one
+job, and gives the optimizer the real size of the staged data for its join choices.
+Without a checkpoint folder it falls back to a memory-and-disk cache, which Spark
+recomputes from lineage if needed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows of a per-group side table that is broadcast to every task;
-# above it the join falls back to a shuffle join, which adaptive execution can split
-# when one key is hot.
+# A per-group side table is broadcast to every task only when it is provably small:
+# either the optimizer's size estimate is at most MAX_BROADCAST_BYTES, or a row count
+# finds at most MAX_BROADCAST_ROWS rows. Otherwise the join is an ordinary shuffle
+# join, which adaptive execution can still split when one key is hot.
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_BROADCAST_ROWS = 200_000
 
 
@@ -33,17 +39,31 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 def stage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` once and return a DataFrame that reads the stored copy."""
-    if checkpoint_dir(df.sparkSession) is not None:
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    root = checkpoint_dir(df.sparkSession)
+    if root is None:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = f"{root.rstrip('/')}/tillroll-stage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join a per-group side table, broadcasting it only when it is provably small.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` in bytes (no job is run)."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return 1 << 62
+
 
-    The row count of ``small`` is checked first; a side above ``max_rows`` is joined
-    with an ordinary shuffle join instead.
-    """
-    if small.count() <= max_rows:
+def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` is small enough to broadcast: by estimate, else by a row count."""
+    if estimated_bytes(df) <= MAX_BROADCAST_BYTES:
+        return True
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join a per-group side table, broadcasting it only when it is provably small."""
+    if is_small(small, max_rows):
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

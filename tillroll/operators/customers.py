@@ -108,13 +108,12 @@ def score_rfm(features: DataFrame, keys: list[str]) -> DataFrame:
     )
     df = _attach(features, wide, keys, ["_er", "_ef", "_em"])
     scored = (
-        df.withColumn("r_score", score_against(F.col("recency"), F.col("_er"), d, ascending=False))
-        .withColumn("f_score", score_against(F.col("frequency"), F.col("_ef"), d))
-        .withColumn("m_score", score_against(F.col("monetary"), F.col("_em"), d))
+        df.withColumn("r_score", score_against(F.col("recency"), F.col("_er"), d, ascending=False, size=len(probs)))
+        .withColumn("f_score", score_against(F.col("frequency"), F.col("_ef"), d, size=len(probs)))
+        .withColumn("m_score", score_against(F.col("monetary"), F.col("_em"), d, size=len(probs)))
         .drop("_er", "_ef", "_em")
         .withColumn("rfm_total", (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int"))
     )
-    scored = stage(scored)
     td = quantile_denominator(TERTILE_PROBS)
     tertiles = exact_quantiles(scored, "rfm_total", TERTILE_PROBS, keys)
     with_t = _attach(scored, tertiles, keys, ["_edges"])
@@ -130,7 +129,7 @@ def score_rfm(features: DataFrame, keys: list[str]) -> DataFrame:
 def rfm_segments(orders: DataFrame, scope: Scope, per_tenant: bool = False) -> DataFrame:
     """RFM features with quintile scores, their sum and the value segment per customer."""
     keys = _keys(per_tenant)
-    features = stage(rfm_features(orders, scope, per_tenant))
+    features = rfm_features(orders, scope, per_tenant)
     return score_rfm(features, keys).select(
         *keys, "user_id", "recency", "frequency", "monetary", "aov",
         "r_score", "f_score", "m_score", "rfm_total", "segment",
@@ -232,9 +231,9 @@ def rfm_segments_approx(orders: DataFrame, scope: Scope, accuracy: int = 10_000)
     )
     df = _attach(features, edges, [], ["_er", "_ef", "_em"])
     scored = (
-        df.withColumn("r_score", score_against(F.col("recency"), F.col("_er"), 1, ascending=False))
-        .withColumn("f_score", score_against(F.col("frequency"), F.col("_ef"), 1))
-        .withColumn("m_score", score_against(F.col("monetary"), F.col("_em"), 1))
+        df.withColumn("r_score", score_against(F.col("recency"), F.col("_er"), 1, ascending=False, size=6))
+        .withColumn("f_score", score_against(F.col("frequency"), F.col("_ef"), 1, size=6))
+        .withColumn("m_score", score_against(F.col("monetary"), F.col("_em"), 1, size=6))
         .withColumn("rfm_total", (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int"))
         .drop("_er", "_ef", "_em")
     )

@@ -24,10 +24,12 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.staging import join_small
+from tillroll.functions.staging import estimated_bytes, join_small
 
-# Inputs up to this many rows get one plain window (one task is fastest there).
+# Groups up to this many rows get one plain window each (one task is fastest there);
+# inputs whose estimated size is below SINGLE_TASK_BYTES skip the row count.
 SINGLE_TASK_ROWS = 200_000
+SINGLE_TASK_BYTES = 8 * 1024 * 1024
 # Number of value ranges a large input is cut into.
 RANGE_COUNT = 256
 
@@ -36,6 +38,25 @@ def _range_probs() -> list[float]:
     return [i / RANGE_COUNT for i in range(1, RANGE_COUNT)]
 
 
+def count_below(bounds: Column, v: Column, size: int, descending: bool = False) -> Column:
+    """Number of entries of the sorted array ``bounds`` below ``v`` (above it when descending).
+
+    Written out as a binary search over fixed positions, so it is an ordinary
+    expression that whole-stage codegen compiles, about ``log2(size)`` comparisons per row.
+    """
+
+    def between(lo: int, hi: int) -> Column:
+        if lo >= hi:
+            return F.lit(0)
+        mid = (lo + hi) // 2
+        b = F.element_at(bounds, mid + 1)
+        if descending:
+            return F.when(b > v, F.lit(hi - mid) + between(lo, mid)).otherwise(between(mid + 1, hi))
+        return F.when(b < v, F.lit(mid - lo + 1) + between(mid + 1, hi)).otherwise(between(lo, mid))
+
+    return between(0, size)
+
+
 def running_sum(
     df: DataFrame,
     value: str,
@@ -50,37 +71,36 @@ def running_sum(
 
     ``order`` is the full sort order; its leading key must be ``range_key`` (numeric),
     ascending or, with ``descending``, descending. ``partition_by`` restarts the sum
-    for every group. Ties in the leading key always fall in the same range, so the
-    later keys of ``order`` decide among them exactly as a single window would.
+    for every group. Groups small enough for one task use one plain window each; a
+    larger group is cut into value ranges whose offsets are prefix-summed. Ties in the
+    leading key always fall in the same range, so the later keys of ``order`` decide
+    among them exactly as a single window would.
     """
     keys = list(partition_by)
+    by_group = Window.partitionBy(*keys)
+    if estimated_bytes(df) <= SINGLE_TASK_BYTES:
+        biggest = 0
+    else:
+        sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+        biggest = sizes.agg(F.max("_n")).first()[0] or 0
+    if biggest <= SINGLE_TASK_ROWS:
+        frame = by_group.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumn(out, F.sum(value).over(frame)).withColumn(total_out, F.sum(value).over(by_group))
     probs = _range_probs()
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(range_key, probs, 10 * RANGE_COUNT).alias("_bounds"),
-    )
+    stats = df.groupBy(*keys).agg(F.percentile_approx(range_key, probs, 10 * RANGE_COUNT).alias("_bounds"))
     if not keys:
-        row = stats.first()
-        n = row["_n"] if row else 0
-        if n <= SINGLE_TASK_ROWS:
-            frame = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            whole = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            return df.withColumn(out, F.sum(value).over(frame)).withColumn(total_out, F.sum(value).over(whole))
-        bounds = sorted(set(b for b in row["_bounds"] if b is not None))
+        bounds = stats.first()["_bounds"]
         df = df.withColumn("_bounds", F.array(*[F.lit(b) for b in bounds]))
     else:
-        df = join_small(df, stats.select(*keys, "_bounds"), keys)
-    v = F.col(range_key)
-    cmp = (lambda b: b > v) if descending else (lambda b: b < v)
-    df = df.withColumn("_range", F.size(F.filter("_bounds", cmp))).drop("_bounds")
+        df = join_small(df, stats, keys)
+    df = df.withColumn("_range", count_below(F.col("_bounds"), F.col(range_key), len(probs), descending)).drop("_bounds")
     totals = df.groupBy(*keys, "_range").agg(F.sum(value).alias("_range_total"))
-    by_group = Window.partitionBy(*keys) if keys else Window.partitionBy()
     prefix = by_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = totals.select(
         *keys,
         "_range",
         (F.sum("_range_total").over(prefix) - F.col("_range_total")).alias("_offset"),
-        F.sum("_range_total").over(by_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias(total_out),
+        F.sum("_range_total").over(by_group).alias(total_out),
     )
     df = join_small(df, offsets, [*keys, "_range"])
     frame = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -133,10 +153,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence, partition_by: Se
                 rem.alias("rem"),
             )
         )
-    hits = ranked.select(
-        *keys,
-        F.col(value).alias("_v"),
-        F.explode(F.filter(F.array(*targets), lambda t: t["lo_hit"] | t["hi_hit"])).alias("_t"),
+    hits = ranked.select(*keys, F.col(value).alias("_v"), F.explode(F.array(*targets)).alias("_t")).filter(
+        F.col("_t.lo_hit") | F.col("_t.hi_hit")
     )
     per_prob = hits.groupBy(*keys, F.col("_t.i").alias("i")).agg(
         F.max(F.when(F.col("_t.lo_hit"), F.col("_v"))).alias("_lo"),
@@ -149,19 +167,32 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence, partition_by: Se
     )
 
 
-def score_against(x: Column, edges: Column, d: int, ascending: bool = True) -> Column:
+def score_against(x: Column, edges: Column, d: int, ascending: bool = True, size: int | None = None) -> Column:
     """Quantile bin of ``x`` given scaled edges: ``greatest(1, #distinct edges < x)``.
 
     Reversed, the score is ``k + 1 - score`` with ``k = greatest(1, #distinct edges - 1)``.
-    A NULL ``x`` scores NULL.
+    A NULL ``x`` scores NULL. Edges are ascending, so an edge is distinct when it differs
+    from its predecessor; with ``size`` (the number of edges) the count is unrolled
+    into plain codegen-friendly expressions.
     """
-    distinct = F.array_distinct(edges)
     scaled = x * F.lit(d)
-    s = F.greatest(F.lit(1), F.size(F.filter(distinct, lambda e: e < scaled)))
+    if size is None:
+        distinct = F.array_distinct(edges)
+        below = F.size(F.filter(distinct, lambda e: e < scaled))
+        n_distinct = F.size(distinct)
+    else:
+
+        def e(i):
+            return F.try_element_at(edges, F.lit(i + 1))
+
+        new = [F.lit(True)] + [e(i) != e(i - 1) for i in range(1, size)]
+        below = sum(F.when((e(i) < scaled) & new[i], 1).otherwise(0) for i in range(size))
+        n_distinct = sum(F.when(new[i], 1).otherwise(0) for i in range(size))
+    s = F.greatest(F.lit(1), below)
     if not ascending:
-        k = F.greatest(F.lit(1), F.size(distinct) - F.lit(1))
+        k = F.greatest(F.lit(1), n_distinct - F.lit(1))
         s = k + F.lit(1) - s
-    return F.when(x.isNotNull(), s.cast("int"))
+    return F.when(x.isNotNull() & (F.size(edges) > 0), s.cast("int"))
 
 
 def quintile_probs(q: int = 5) -> list[Fraction]:
@@ -194,4 +225,5 @@ def quantile_score(
         row = edges.first()
         values = row["_edges"] if row else []
         with_edges = df.withColumn("_edges", F.array(*[F.lit(v) for v in values]) if values else F.array())
-    return with_edges.withColumn(out, score_against(F.col(col), F.col("_edges"), d, ascending)).drop("_edges")
+    score = score_against(F.col(col), F.col("_edges"), d, ascending, size=len(probs))
+    return with_edges.withColumn(out, score).drop("_edges")
