@@ -19,6 +19,10 @@ def sf_dir(sf: str = "0.01") -> str:
     return os.path.join(data_root(), f"sf{sf}")
 
 
+def odd_dir() -> str:
+    return os.path.join(data_root(), "odd")
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = (

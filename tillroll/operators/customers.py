@@ -48,7 +48,10 @@ def _attach(df: DataFrame, table: DataFrame, keys: list[str], cols: list[str]) -
     row = table.first()
     for c in cols:
         v = row[c] if row is not None else None
-        df = df.withColumn(c, _literal_array(v) if isinstance(v, list) else F.lit(v))
+        if v is None:
+            df = df.withColumn(c, F.lit(None).cast(table.schema[c].dataType))
+        else:
+            df = df.withColumn(c, _literal_array(v) if isinstance(v, list) else F.lit(v))
     return df
 
 

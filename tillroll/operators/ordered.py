@@ -192,7 +192,7 @@ def score_against(x: Column, edges: Column, d: int, ascending: bool = True, size
     if not ascending:
         k = F.greatest(F.lit(1), n_distinct - F.lit(1))
         s = k + F.lit(1) - s
-    return F.when(x.isNotNull() & (F.size(edges) > 0), s.cast("int"))
+    return F.when(x.isNotNull() & edges.isNotNull(), s.cast("int"))
 
 
 def quintile_probs(q: int = 5) -> list[Fraction]:
@@ -223,7 +223,10 @@ def quantile_score(
         with_edges = join_small(df, edges, keys, "left")
     else:
         row = edges.first()
-        values = row["_edges"] if row else []
-        with_edges = df.withColumn("_edges", F.array(*[F.lit(v) for v in values]) if values else F.array())
+        values = row["_edges"] if row else None
+        if values:
+            with_edges = df.withColumn("_edges", F.array(*[F.lit(v) for v in values]))
+        else:
+            with_edges = df.withColumn("_edges", F.lit(None).cast(edges.schema["_edges"].dataType))
     score = score_against(F.col(col), F.col("_edges"), d, ascending, size=len(probs))
     return with_edges.withColumn(out, score).drop("_edges")
