@@ -168,3 +168,12 @@ def test_batch_plans_have_no_python_or_cartesian_steps(spark, name):
     plan = _plan(getattr(jobs, name)(spark, sf_dir()))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def test_results_do_not_depend_on_partitioning_or_other_tenants(spark, orders):
+    scope = Scope(616)
+    base = sorted(tuple(r) for r in customers.rfm_segments(orders, scope).collect())
+    shuffled = orders.repartition(5, "user_id")
+    assert sorted(tuple(r) for r in customers.rfm_segments(shuffled, scope).collect()) == base
+    alone = orders.filter("tenant_id = 616")
+    assert sorted(tuple(r) for r in customers.rfm_segments(alone, scope).collect()) == base

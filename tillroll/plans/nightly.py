@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.scope import ALL_TIME, Scope
+from tillroll.functions.staging import stage
 from tillroll.operators import baskets, clustering, customers, finance, marketing, products, profiling
 from tillroll.plans.jobs import DEFAULT_AS_OF
 from tillroll.sources.tables import read_lines, read_orders
@@ -22,13 +23,20 @@ def tenant_reports(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> d
     orders, lines = read_orders(spark, data_dir), read_lines(spark, data_dir)
     everyone = Scope()
     trailing = Scope(as_of=as_of)
-    itemsets, keys = baskets.mine(orders, lines, trailing, 0.01, per_tenant=True)
+    keys = ["tenant_id"]
+    itemsets, _ = baskets.mine(orders, lines, trailing, 0.01, per_tenant=True)
     rules = baskets.top_rules(baskets.association_rules(itemsets, 1.2, keys), 10, keys)
+    # RFM features are computed once and feed the RFM segments, their overview and k-means.
+    features = stage(customers.rfm_features(orders, everyone, per_tenant=True))
+    segments = stage(customers.score_rfm(features, keys))
     return {
         "tenant_kpi_scorecard": profiling.tenant_scorecard(orders),
-        "segment_overview": customers.segment_overview_by_tenant(orders, everyone),
-        "rfm_segments": customers.rfm_segments(orders, everyone, per_tenant=True),
-        "kmeans_segments": clustering.kmeans_segments_by_tenant(orders, everyone),
+        "segment_overview": customers.segment_summary(segments, keys, keys_source=orders.select("tenant_id")),
+        "rfm_segments": segments.select(
+            "tenant_id", "user_id", "recency", "frequency", "monetary", "aov",
+            "r_score", "f_score", "m_score", "rfm_total", "segment",
+        ),
+        "kmeans_segments": clustering.kmeans_assign(features, keys).select("tenant_id", "user_id", "segment"),
         "channel_performance": marketing.channel_performance(orders, everyone, per_tenant=True),
         "monthly_revenue": marketing.monthly_aov(orders, everyone, ALL_TIME, per_tenant=True),
         "monthly_revenue_growth": marketing.monthly_revenue_growth(orders, trailing, per_tenant=True),
