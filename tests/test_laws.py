@@ -177,3 +177,16 @@ def test_results_do_not_depend_on_partitioning_or_other_tenants(spark, orders):
     assert sorted(tuple(r) for r in customers.rfm_segments(shuffled, scope).collect()) == base
     alone = orders.filter("tenant_id = 616")
     assert sorted(tuple(r) for r in customers.rfm_segments(alone, scope).collect()) == base
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, orders):
+    scope = Scope(616, as_of="2025-06-30")
+    before_rfm = sorted(tuple(r) for r in customers.rfm_features(orders, scope).collect())
+    before_month = sorted(tuple(r) for r in jobs.monthly_aov_trend(spark, sf_dir()).collect())
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert sorted(tuple(r) for r in customers.rfm_features(orders, scope).collect()) == before_rfm
+        assert sorted(tuple(r) for r in jobs.monthly_aov_trend(spark, sf_dir()).collect()) == before_month
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

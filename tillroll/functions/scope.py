@@ -73,7 +73,8 @@ class Scope:
 
 
 def _ts(day: dt.date) -> Column:
-    return F.lit(dt.datetime(day.year, day.month, day.day)).cast("timestamp_ntz")
+    # A text literal keeps the bound a wall-clock time whatever the session time zone is.
+    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
 
 
 def in_period(ts: Column | str, period: tuple[dt.date | None, dt.date | None]) -> Column:
@@ -125,11 +126,10 @@ def scoped_lines(
     """
     o = scoped_orders(orders, scope, default, require_ts=require_ts)
     keep = ["order_id", "tenant_id"] + [c for c in order_cols if c not in ("order_id", "tenant_id")]
-    o = o.select(*keep).withColumnRenamed("tenant_id", "_order_tenant")
     li = lines
     if scope.tenant_id is not None:
         li = li.filter(F.col("tenant_id") == F.lit(scope.tenant_id))
     if drop_placeholders:
         li = li.filter(real_sku("sku"))
-    joined = li.join(o, "order_id", "inner")
-    return joined.filter(F.col("tenant_id") == F.col("_order_tenant")).drop("_order_tenant")
+    # Joining on both keys keeps exactly the lines whose tenant is their order's tenant.
+    return li.join(o.select(*keep), ["order_id", "tenant_id"], "inner")

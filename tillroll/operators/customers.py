@@ -12,6 +12,7 @@ Segment labels, in report order.
 
 from __future__ import annotations
 
+import datetime as dt
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -50,6 +51,9 @@ def _attach(df: DataFrame, table: DataFrame, keys: list[str], cols: list[str]) -
         v = row[c] if row is not None else None
         if v is None:
             df = df.withColumn(c, F.lit(None).cast(table.schema[c].dataType))
+        elif isinstance(v, dt.datetime):
+            # Passed as text so that the wall-clock value survives any session time zone.
+            df = df.withColumn(c, F.lit(v.isoformat(sep=" ")).cast(table.schema[c].dataType))
         else:
             df = df.withColumn(c, _literal_array(v) if isinstance(v, list) else F.lit(v))
     return df
