@@ -119,6 +119,18 @@ def monthly_financial_kpis(spark: SparkSession, data_dir: str, tenant_id=DEFAULT
     return write_table(df, output)
 
 
+def monthly_financial_kpis_by_tenant(spark: SparkSession, data_dir: str, start=None, end=None, as_of=DEFAULT_AS_OF, output=None) -> DataFrame:
+    """AOV, ARPU and one-year CLTV per tenant and month over the trailing twelve months."""
+    df = finance.monthly_kpis(read_orders(spark, data_dir), _scope(None, start, end, as_of), per_tenant=True)
+    return write_table(df, output)
+
+
+def new_vs_returning_revenue_by_tenant(spark: SparkSession, data_dir: str, start=None, end=None, as_of=DEFAULT_AS_OF, output=None) -> DataFrame:
+    """Monthly new, returning and guest revenue of every tenant over the trailing twelve months."""
+    df = finance.new_vs_returning_revenue(read_orders(spark, data_dir), _scope(None, start, end, as_of), per_tenant=True)
+    return write_table(df, output)
+
+
 def monthly_new_customers(spark: SparkSession, data_dir: str, tenant_id=DEFAULT_TENANT, start=None, end=None, as_of=DEFAULT_AS_OF, output=None) -> DataFrame:
     """Customers by month of their first order inside the period."""
     df = finance.monthly_new_customers(read_orders(spark, data_dir), _scope(tenant_id, start, end, as_of))

@@ -94,3 +94,13 @@ def read_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_marketing_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly marketing cost sheet: ``month STRING, marketing_cost DECIMAL(18,2)``."""
     return read_table(spark, table_path(data_dir, MARKETING_COST_TABLE), MARKETING_COST_SCHEMA)
+
+
+def read_spend_csv(spark: SparkSession, path: str, amount: str) -> DataFrame:
+    """A monthly spend sheet exported as CSV with a header: ``month,<amount>``.
+
+    ``amount`` is ``ad_spend`` or ``marketing_cost``; the month stays text and the amount
+    is parsed as ``DECIMAL(18,2)``.
+    """
+    schema = AD_SPEND_SCHEMA if amount == "ad_spend" else MARKETING_COST_SCHEMA
+    return read_table(spark, path, schema, fmt="csv")
