@@ -117,10 +117,9 @@ def test_spend_quantiles_within_rank_band(spark, orders):
         n = len(values)
         target = max(1, math.ceil(r.p * n))
         ranks = [i + 1 for i, v in enumerate(values) if v == r.spend]
-        assert any(abs(k - target) <= max(0.001 * n, 0) for k in ranks) or any(
-            values[max(0, math.floor(target - 0.001 * n) - 1)] <= r.spend <= values[min(n, math.ceil(target + 0.001 * n)) - 1]
-            for _ in [0]
-        )
+        assert ranks, "the estimate must be one of the customers' values"
+        band = 0.001 * n
+        assert ranks[0] - band <= target <= ranks[-1] + band
 
 
 def test_dedupe_is_idempotent(spark):
