@@ -194,7 +194,7 @@ def segment_overview_by_tenant(orders: DataFrame, scope: Scope) -> DataFrame:
     Every tenant present in ``orders`` gets three rows, even one without customers.
     """
     segs = rfm_segments(orders, scope, per_tenant=True)
-    tenants = scoped_orders(orders, scope.with_tenant(scope.tenant_id)).select("tenant_id")
+    tenants = scoped_orders(orders, scope).select("tenant_id")
     return segment_summary(segs, ["tenant_id"], keys_source=tenants)
 
 

@@ -69,8 +69,8 @@ def running_sum(
 ) -> DataFrame:
     """Add the running sum of ``value`` in ``order`` (row by row) and the group total.
 
-    ``order`` is the full sort order; its leading key must be ``range_key`` (numeric),
-    ascending or, with ``descending``, descending. ``partition_by`` restarts the sum
+    ``order`` is the full sort order; its leading key must be ``range_key`` (numeric,
+    never NULL), ascending or, with ``descending``, descending. ``partition_by`` restarts the sum
     for every group. Groups small enough for one task use one plain window each; a
     larger group is cut into value ranges whose offsets are prefix-summed. Ties in the
     leading key always fall in the same range, so the later keys of ``order`` decide

@@ -14,6 +14,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from tillroll.plans import jobs, nightly, streaming_jobs
+from tillroll.plans.settings import apply_recommended
 
 
 def available() -> dict:
@@ -48,6 +49,7 @@ def main(argv=None) -> int:
     if args.out:
         kwargs["output" if "output" in params else "table"] = args.out
     spark = SparkSession.builder.appName(f"tillroll-{args.report}").getOrCreate()
+    apply_recommended(spark)
     df = fn(spark, args.data, **kwargs)
     if not args.out:
         df.show(50, truncate=False)
