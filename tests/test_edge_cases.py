@@ -1,4 +1,7 @@
-"""Boundary cases of quantile scores, segments, Pareto heads, growth, baskets and k-means."""
+"""Boundary cases of quantile scores, segments, Pareto heads, growth, baskets and k-means.
+
+Every order, line, basket and customer here is made up for the tests.
+"""
 
 from __future__ import annotations
 

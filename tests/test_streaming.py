@@ -1,5 +1,8 @@
 """Streaming reports: files arriving in several batches, a restart from saved progress,
-late earlier orders and re-sent lines must all give the batch answer."""
+late earlier orders and re-sent lines must all give the batch answer.
+
+The feeds are written from rows made up for the tests.
+"""
 
 from __future__ import annotations
 
