@@ -11,6 +11,8 @@ recomputes from lineage if needed.
 
 from __future__ import annotations
 
+import contextlib
+import threading
 import uuid
 
 from pyspark import StorageLevel
@@ -37,6 +39,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+_made = threading.local()
+
+
+def _registry() -> list[str]:
+    if not hasattr(_made, "paths"):
+        _made.paths = []
+    return _made.paths
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` once and return a DataFrame that reads the stored copy."""
     root = checkpoint_dir(df.sparkSession)
@@ -44,9 +55,35 @@ def stage(df: DataFrame) -> DataFrame:
         return df.persist(StorageLevel.MEMORY_AND_DISK)
     path = f"{root.rstrip('/')}/tillroll-stage/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    _registry().append(path)
     return df.sparkSession.read.parquet(path)
 
 
+@contextlib.contextmanager
+def staged_tables():
+    """Collect the folders staged inside the block (by this thread).
+
+    Yields a list that fills with their paths; :func:`remove_staged` deletes them once
+    nothing reads them any more (for example after the final result was written).
+    """
+    start = len(_registry())
+    made: list[str] = []
+    try:
+        yield made
+    finally:
+        made.extend(_registry()[start:])
+        del _registry()[start:]
+
+
+def remove_staged(spark: SparkSession, paths: list[str]) -> None:
+    """Delete staged folders this process wrote (only paths returned by :func:`staged_tables`)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(conf).delete(p, True)
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of ``df`` in bytes (no job is run)."""
     try:

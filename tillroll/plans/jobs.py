@@ -15,12 +15,16 @@ order export (2025-06-30); pass other values to report on another shop or date.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import inspect
 import logging
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.scope import Scope
+from tillroll.functions.staging import remove_staged, staged_tables
 from tillroll.operators import baskets, clustering, customers, finance, marketing, products, profiling
 from tillroll.sources.tables import (
     LINES_TABLE,
@@ -45,6 +49,21 @@ def write_table(df: DataFrame, output: str | None) -> DataFrame:
     return df.sparkSession.read.parquet(output)
 
 
+def _cleans_up(job):
+    """Run ``job``; when it wrote its result to ``output``, delete the intermediate
+    tables it staged, since the returned DataFrame then reads only the output."""
+
+    @functools.wraps(job)
+    def run(spark, data_dir, *args, **kwargs):
+        with staged_tables() as made:
+            result = job(spark, data_dir, *args, **kwargs)
+        if kwargs.get("output") and made:
+            remove_staged(spark, made)
+        return result
+
+    return run
+
+
 def _scope(tenant_id, start, end, as_of) -> Scope:
     return Scope(tenant_id=tenant_id, start=start, end=end, as_of=as_of)
 
@@ -477,3 +496,14 @@ def bundle_overview(spark: SparkSession, data_dir: str, tenant_id=DEFAULT_TENANT
 def flat_bundles(spark: SparkSession, data_dir: str, tenant_id=DEFAULT_TENANT, output=None) -> DataFrame:
     """Top all-time bundle rules flattened to SKU lists with names."""
     return write_table(baskets.flat_bundles(read_lines(spark, data_dir), Scope(tenant_id)), output)
+
+
+def _wrap_jobs() -> None:
+    module = sys.modules[__name__]
+    for name, fn in list(vars(module).items()):
+        if inspect.isfunction(fn) and fn.__module__ == __name__ and not name.startswith("_"):
+            if list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]:
+                setattr(module, name, _cleans_up(fn))
+
+
+_wrap_jobs()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.scope import ALL_TIME, Scope
-from tillroll.functions.staging import stage
+from tillroll.functions.staging import remove_staged, stage, staged_tables
 from tillroll.operators import baskets, clustering, customers, finance, marketing, products, profiling
 from tillroll.plans.jobs import DEFAULT_AS_OF
 from tillroll.sources.tables import read_lines, read_orders
@@ -56,13 +56,17 @@ def tenant_analytics_report(spark: SparkSession, data_dir: str, output: str | No
     number of result rows.
     """
     index = None
-    for name, df in tenant_reports(spark, data_dir, as_of).items():
-        if output:
-            path = f"{output.rstrip('/')}/{name}"
-            df.write.mode("overwrite").parquet(path)
-            df = spark.read.parquet(path)
-        part = df.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("report"), "tenant_id", "rows"
-        )
-        index = part if index is None else index.unionByName(part)
+    with staged_tables() as made:
+        for name, df in tenant_reports(spark, data_dir, as_of).items():
+            if output:
+                path = f"{output.rstrip('/')}/{name}"
+                df.write.mode("overwrite").parquet(path)
+                df = spark.read.parquet(path)
+            part = df.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(name).alias("report"), "tenant_id", "rows"
+            )
+            index = part if index is None else index.unionByName(part)
+    if output and made:
+        # Every report now reads its written result, so the intermediate tables can go.
+        remove_staged(spark, made)
     return index
