@@ -44,13 +44,13 @@ def top_products_by_tenant(orders: DataFrame, lines: DataFrame, scope: Scope, n:
     )
 
 
-def _entity_revenue(orders, lines, scope, by, default):
+def _entity_revenue(orders, lines, scope, by, default, keys=()):
     li = scoped_lines(orders, lines, scope, default)
     if by == "category":
         li = li.filter(F.col("category").isNotNull())
     elif by != "sku":
         raise ValueError("by must be 'sku' or 'category'")
-    return li.groupBy(F.col(by).alias("entity")).agg(money_sum("total").alias("revenue"))
+    return li.groupBy(*keys, F.col(by).alias("entity")).agg(money_sum("total").alias("revenue"))
 
 
 def revenue_curve(entity_revenue: DataFrame) -> DataFrame:
@@ -87,6 +87,21 @@ def _pareto_curve(orders, lines, scope, by, share, default):
     return curve.withColumn("_in_head", F.col("_cum") <= limit)
 
 
+def pareto_by_tenant(orders: DataFrame, lines: DataFrame, scope: Scope, by: str = "category", share: float = 0.8, default=TWELVE_MONTHS) -> DataFrame:
+    """:func:`pareto` for every tenant at once, each against its own revenue total.
+
+    The running revenue restarts per tenant; a tenant with a very large catalogue is
+    split into value ranges like any large input, so no tenant is ranked in one task.
+    """
+    from decimal import Decimal
+
+    er = _entity_revenue(orders, lines, scope, by, default, keys=("tenant_id",))
+    order = [F.col("revenue").desc(), F.col("entity").asc()]
+    curve = running_sum(er, "revenue", order, "revenue", descending=True, partition_by=["tenant_id"], out="_cum")
+    limit = F.col("_total") * F.lit(Decimal(str(share)))
+    return curve.filter(F.col("_cum") <= limit).select("tenant_id", "entity", "revenue")
+
+
 def pareto_summary(orders: DataFrame, lines: DataFrame, scope: Scope, share: float = 0.8, default=TWELVE_MONTHS) -> DataFrame:
     """How many SKUs and categories make up the head of revenue, out of how many."""
     parts = []

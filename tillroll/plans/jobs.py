@@ -273,6 +273,12 @@ def pareto_categories(spark: SparkSession, data_dir: str, tenant_id=DEFAULT_TENA
     return write_table(products.pareto(o, li, _scope(tenant_id, start, end, as_of), "category"), output)
 
 
+def pareto_categories_by_tenant(spark: SparkSession, data_dir: str, start=None, end=None, as_of=DEFAULT_AS_OF, output=None) -> DataFrame:
+    """Every tenant's head categories (running share within 80%) over twelve months."""
+    o, li = _ol(spark, data_dir)
+    return write_table(products.pareto_by_tenant(o, li, _scope(None, start, end, as_of), "category"), output)
+
+
 def pareto_products_all_time(spark: SparkSession, data_dir: str, tenant_id=DEFAULT_TENANT, output=None) -> DataFrame:
     """The SKU head of revenue over all time, orders without a time included."""
     from tillroll.functions.scope import ALL_TIME

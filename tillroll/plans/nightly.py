@@ -41,9 +41,11 @@ def tenant_reports(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> d
         "monthly_revenue": marketing.monthly_aov(orders, everyone, ALL_TIME, per_tenant=True),
         "monthly_revenue_growth": marketing.monthly_revenue_growth(orders, trailing, per_tenant=True),
         "monthly_financial_kpis": finance.monthly_kpis(orders, trailing, per_tenant=True),
+        "new_vs_returning_revenue": finance.new_vs_returning_revenue(orders, trailing, per_tenant=True),
         "monthly_active_users": profiling.monthly_active_users_approx(orders),
         "customer_spend_quantiles": customers.customer_spend_quantiles_approx(orders, everyone),
         "top_products": products.top_products_by_tenant(orders, lines, trailing),
+        "category_pareto": products.pareto_by_tenant(orders, lines, trailing, "category"),
         "association_rules": rules.select("tenant_id", "antecedents", "consequents", "support", "confidence", "lift"),
         "order_line_orphans": profiling.order_line_orphans(orders, lines),
     }
