@@ -86,23 +86,22 @@ EPOCH_NTZ = "1970-01-01 00:00:00"
 
 def _first_order(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Keep one customer's earliest order time; emit count moves when it gets earlier."""
-    tenant_id = key[0]
     best_us, best_month = None, None
     for pdf in batches:
-        i = pdf["_us"].idxmin()
-        if best_us is None or pdf["_us"][i] < best_us:
-            best_us, best_month = int(pdf["_us"][i]), pdf["_month"][i]
+        us = pdf["_us"].to_numpy()
+        i = int(us.argmin())
+        if best_us is None or us[i] < best_us:
+            best_us, best_month = int(us[i]), pdf["_month"].iat[i]
     if best_us is None:
         return
     known_us, known_month = state.get if state.exists else (None, None)
     if known_us is not None and known_us <= best_us:
         return
     state.update((best_us, best_month))
-    months, deltas = [best_month], [1]
-    if known_us is not None:
-        months.append(known_month)
-        deltas.append(-1)
-    yield pd.DataFrame({"tenant_id": [tenant_id] * len(months), "month": months, "new_customers": deltas})
+    if known_us is None:
+        yield pd.DataFrame({"tenant_id": [key[0]], "month": [best_month], "new_customers": [1]})
+    else:
+        yield pd.DataFrame({"tenant_id": [key[0], key[0]], "month": [best_month, known_month], "new_customers": [1, -1]})
 
 
 def first_order_changes(orders: DataFrame) -> DataFrame:
