@@ -36,3 +36,23 @@ def test_cli_writes_the_report(spark):
 def test_cli_lists_every_report():
     names = set(cli.available())
     assert {"customer_segment_overview", "streaming_sku_revenue", "tenant_analytics_report"} <= names
+
+
+def test_spend_sheets_quarantine_malformed_months(spark):
+    from tillroll.operators import finance
+    from tillroll.sources.tables import read_spend_csv
+
+    folder = tempfile.mkdtemp(prefix="tillroll-spend-")
+    # Made-up monthly sheets, one with malformed month keys.
+    with open(os.path.join(folder, "ad.csv"), "w") as f:
+        f.write("month,ad_spend\n2025-01,10.50\n2025-2,7.00\n2025/03,1.00\n2025-04,\n")
+    with open(os.path.join(folder, "mc.csv"), "w") as f:
+        f.write("month,marketing_cost\n2025-01,20.00\n2025-05,0\n")
+    ad = read_spend_csv(spark, os.path.join(folder, "ad.csv"), "ad_spend")
+    mc = read_spend_csv(spark, os.path.join(folder, "mc.csv"), "marketing_cost")
+    costs, rejected = finance.monthly_spend(ad, mc)
+    got = {r.month: (float(r.ad_spend), float(r.marketing_cost), float(r.cost)) for r in costs.collect()}
+    assert got == {"2025-01": (10.5, 20.0, 20.0), "2025-04": (0.0, 0.0, 0.0), "2025-05": (0.0, 0.0, 0.0)}
+    assert sorted(r.month for r in rejected.collect()) == ["2025-2", "2025/03"]
+    only_ads, _ = finance.monthly_spend(ad, None)
+    assert {r.month: float(r.cost) for r in only_ads.collect()}["2025-01"] == 10.5
