@@ -115,9 +115,9 @@ def score_rfm(features: DataFrame, keys: list[str]) -> DataFrame:
     )
     df = _attach(features, wide, keys, ["_er", "_ef", "_em"])
     scored = (
-        df.withColumn("r_score", score_against(F.col("recency"), F.col("_er"), d, ascending=False, size=len(probs)))
-        .withColumn("f_score", score_against(F.col("frequency"), F.col("_ef"), d, size=len(probs)))
-        .withColumn("m_score", score_against(F.col("monetary"), F.col("_em"), d, size=len(probs)))
+        df.withColumn("r_score", score_against("recency", "_er", d, ascending=False, size=len(probs)))
+        .withColumn("f_score", score_against("frequency", "_ef", d, size=len(probs)))
+        .withColumn("m_score", score_against("monetary", "_em", d, size=len(probs)))
         .drop("_er", "_ef", "_em")
         .withColumn("rfm_total", (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int"))
     )
@@ -238,9 +238,9 @@ def rfm_segments_approx(orders: DataFrame, scope: Scope, accuracy: int = 10_000)
     )
     df = _attach(features, edges, [], ["_er", "_ef", "_em"])
     scored = (
-        df.withColumn("r_score", score_against(F.col("recency"), F.col("_er"), 1, ascending=False, size=6))
-        .withColumn("f_score", score_against(F.col("frequency"), F.col("_ef"), 1, size=6))
-        .withColumn("m_score", score_against(F.col("monetary"), F.col("_em"), 1, size=6))
+        df.withColumn("r_score", score_against("recency", "_er", 1, ascending=False, size=6))
+        .withColumn("f_score", score_against("frequency", "_ef", 1, size=6))
+        .withColumn("m_score", score_against("monetary", "_em", 1, size=6))
         .withColumn("rfm_total", (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int"))
         .drop("_er", "_ef", "_em")
     )

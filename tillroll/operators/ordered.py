@@ -137,23 +137,21 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence, partition_by: Se
     nums = [int(p * d) for p in fr]
     counts = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
     ranked = running_sum(counts, "_c", [F.col(value).asc()], value, partition_by=keys)
-    n1 = F.col("_total") - F.lit(1)
-    start = F.col("_cum") - F.col("_c")
+    # For each probability a/d: position (n - 1) * a / d = lo + rem / d; the order
+    # statistics at ranks lo and lo + (rem > 0) are located within this value's rank span.
     targets = []
     for i, a in enumerate(nums):
-        pos = n1 * F.lit(a)
-        rem = F.pmod(pos, F.lit(d))
-        lo = ((pos - rem) / F.lit(d)).cast("bigint")
-        hi = lo + F.when(rem > 0, 1).otherwise(0)
+        pos = f"((_total - 1) * {a})"
+        rem = f"pmod({pos}, {d})"
+        lo = f"CAST(({pos} - {rem}) DIV {d} AS BIGINT)"
+        hi = f"({lo} + CASE WHEN {rem} > 0 THEN 1 ELSE 0 END)"
+        start = "(_cum - _c)"
         targets.append(
-            F.struct(
-                F.lit(i).alias("i"),
-                ((lo >= start) & (lo < F.col("_cum"))).alias("lo_hit"),
-                ((hi >= start) & (hi < F.col("_cum"))).alias("hi_hit"),
-                rem.alias("rem"),
-            )
+            f"named_struct('i', {i}, 'lo_hit', {lo} >= {start} AND {lo} < _cum, "
+            f"'hi_hit', {hi} >= {start} AND {hi} < _cum, 'rem', {rem})"
         )
-    hits = ranked.select(*keys, F.col(value).alias("_v"), F.explode(F.array(*targets)).alias("_t")).filter(
+    target_array = F.expr(f"array({', '.join(targets)})")
+    hits = ranked.select(*keys, F.col(value).alias("_v"), F.explode(target_array).alias("_t")).filter(
         F.col("_t.lo_hit") | F.col("_t.hi_hit")
     )
     per_prob = hits.groupBy(*keys, F.col("_t.i").alias("i")).agg(
@@ -167,32 +165,34 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence, partition_by: Se
     )
 
 
-def score_against(x: Column, edges: Column, d: int, ascending: bool = True, size: int | None = None) -> Column:
-    """Quantile bin of ``x`` given scaled edges: ``greatest(1, #distinct edges < x)``.
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
-    Reversed, the score is ``k + 1 - score`` with ``k = greatest(1, #distinct edges - 1)``.
-    A NULL ``x`` scores NULL. Edges are ascending, so an edge is distinct when it differs
-    from its predecessor; with ``size`` (the number of edges) the count is unrolled
-    into plain codegen-friendly expressions.
+
+def score_against(x: str, edges: str, d: int, ascending: bool = True, size: int | None = None) -> Column:
+    """Quantile bin of column ``x`` given the scaled edges in column ``edges``.
+
+    ``greatest(1, #distinct edges < x)``; reversed, the score is ``k + 1 - score`` with
+    ``k = greatest(1, #distinct edges - 1)``. A NULL ``x`` scores NULL. Edges are
+    ascending, so an edge is distinct when it differs from its predecessor; with
+    ``size`` (the number of edges) the count is unrolled into one plain SQL expression
+    that whole-stage codegen compiles.
     """
-    scaled = x * F.lit(d)
+    xs, es = _q(x), _q(edges)
+    scaled = f"({xs} * {int(d)})"
     if size is None:
-        distinct = F.array_distinct(edges)
-        below = F.size(F.filter(distinct, lambda e: e < scaled))
-        n_distinct = F.size(distinct)
+        distinct = f"array_distinct({es})"
+        below = f"size(filter({distinct}, e -> e < {scaled}))"
+        n_distinct = f"size({distinct})"
     else:
-
-        def e(i):
-            return F.try_element_at(edges, F.lit(i + 1))
-
-        new = [F.lit(True)] + [e(i) != e(i - 1) for i in range(1, size)]
-        below = sum(F.when((e(i) < scaled) & new[i], 1).otherwise(0) for i in range(size))
-        n_distinct = sum(F.when(new[i], 1).otherwise(0) for i in range(size))
-    s = F.greatest(F.lit(1), below)
+        e = [f"try_element_at({es}, {i + 1})" for i in range(size)]
+        new = ["true"] + [f"({e[i]} <> {e[i - 1]})" for i in range(1, size)]
+        below = " + ".join(f"(CASE WHEN {e[i]} < {scaled} AND {new[i]} THEN 1 ELSE 0 END)" for i in range(size))
+        n_distinct = " + ".join(f"(CASE WHEN {new[i]} THEN 1 ELSE 0 END)" for i in range(size))
+    score = f"greatest(1, {below})"
     if not ascending:
-        k = F.greatest(F.lit(1), n_distinct - F.lit(1))
-        s = k + F.lit(1) - s
-    return F.when(x.isNotNull() & edges.isNotNull(), s.cast("int"))
+        score = f"(greatest(1, ({n_distinct}) - 1) + 1 - {score})"
+    return F.expr(f"CASE WHEN {xs} IS NOT NULL AND {es} IS NOT NULL THEN CAST({score} AS INT) END")
 
 
 def quintile_probs(q: int = 5) -> list[Fraction]:
@@ -228,5 +228,5 @@ def quantile_score(
             with_edges = df.withColumn("_edges", F.array(*[F.lit(v) for v in values]))
         else:
             with_edges = df.withColumn("_edges", F.lit(None).cast(edges.schema["_edges"].dataType))
-    score = score_against(F.col(col), F.col("_edges"), d, ascending, size=len(probs))
+    score = score_against(col, "_edges", d, ascending, size=len(probs))
     return with_edges.withColumn(out, score).drop("_edges")
