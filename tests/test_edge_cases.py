@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tests.shop import lines_df, orders_df
 from tillroll.functions.scope import Scope
-from tillroll.operators import baskets, clustering, customers, marketing, products
+from tillroll.operators import baskets, clustering, customers, marketing
 from tillroll.operators.ordered import quantile_score, running_sum
 
 

@@ -65,9 +65,7 @@ def test_products(shop):
     o, li = shop
     top = [(s, float(r)) for s, r in (tuple(x) for x in products.top_revenue_products(o, li, SCOPE, n=10).collect())]
     assert top == [("A", 400.0), ("B", 170.0), ("C", 100.0), ("D", 50.0)]
-    assert [r.entity for r in products.pareto(o, li, SCOPE, "sku").collect()] == ["A", "B"] or sorted(
-        r.entity for r in products.pareto(o, li, SCOPE, "sku").collect()
-    ) == ["A", "B"]
+    assert sorted(r.entity for r in products.pareto(o, li, SCOPE, "sku").collect()) == ["A", "B"]
     assert [(r.entity, float(r.revenue)) for r in products.pareto(o, li, SCOPE, "category").collect()] == [("tools", 500.0)]
     summary = {r["by"]: (r.head_count, r.total_count, r.head_pct) for r in products.pareto_summary(o, li, SCOPE).collect()}
     assert summary == {"sku": (2, 4, 50.0), "category": (1, 2, 50.0)}

@@ -14,7 +14,7 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tests.shop import LINE_ROWS, ORDER_ROWS, lines_df, orders_df
+from tests.shop import LINE_ROWS, lines_df, orders_df
 from tillroll.functions.scope import Scope
 from tillroll.operators import marketing
 from tillroll.plans import streaming_jobs
