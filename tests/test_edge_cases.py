@@ -195,3 +195,33 @@ def test_kmeans_recovers_separated_groups(spark):
     for r in seg.collect():
         got.setdefault(r.user_id // 100, set()).add(r.segment)
     assert got == {0: {"High Value"}, 1: {"Mid Value"}, 2: {"Low Value"}}
+
+
+def _brute_rules(sets, min_support, min_lift):
+    freq = _brute_force(sets, min_support)
+    n = len(sets)
+    rules = {}
+    for items, f in freq.items():
+        if len(items) < 2:
+            continue
+        for k in range(1, len(items)):
+            for a in combinations(items, k):
+                c = tuple(x for x in items if x not in a)
+                fa, fc = freq[a], freq[c]
+                if Fraction(f * n, fa * fc) >= Fraction(str(min_lift)):
+                    rules[(a, c)] = (f / n, f / fa, f * n / (fa * fc))
+    return rules
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.sets(st.sampled_from("ABCDE"), min_size=1, max_size=4), min_size=2, max_size=20))
+def test_rules_match_brute_force(spark, sets):
+    itemsets = baskets.frequent_itemsets(_baskets(spark, sets), 0.1)
+    got = {
+        (tuple(r.antecedents), tuple(r.consequents)): (r.support, r.confidence, r.lift)
+        for r in baskets.association_rules(itemsets, 1.2).collect()
+    }
+    want = _brute_rules(sets, 0.1, 1.2)
+    assert got.keys() == want.keys()
+    for key, values in want.items():
+        assert all(abs(x - y) < 1e-12 for x, y in zip(got[key], values))
