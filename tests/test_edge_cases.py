@@ -225,3 +225,44 @@ def test_rules_match_brute_force(spark, sets):
     assert got.keys() == want.keys()
     for key, values in want.items():
         assert all(abs(x - y) < 1e-12 for x, y in zip(got[key], values))
+
+
+def test_range_split_quantiles_per_group_match_exact(spark, monkeypatch):
+    """The large-input path (value ranges, per-group bounds, offset join) gives exact scores."""
+    import random
+
+    import tillroll.operators.ordered as ordered
+
+    rng = random.Random(7)
+    data = {g: [rng.choice([0, 1, 1, 2, 3, 5, 8, 13, 21, 21, 21]) * (g + 1) + rng.randint(0, 3) for _ in range(120)] for g in range(3)}
+    rows = [(g, i, v) for g, vs in data.items() for i, v in enumerate(vs)]
+    df = spark.createDataFrame(rows, "g int, i int, x bigint")
+    monkeypatch.setattr(ordered, "SINGLE_TASK_ROWS", 5)
+    monkeypatch.setattr(ordered, "SINGLE_TASK_BYTES", 0)
+    monkeypatch.setattr(ordered, "RANGE_COUNT", 8)
+    for ascending in (True, False):
+        got = {}
+        for r in ordered.quantile_score(df, "x", 5, ascending, partition_by=["g"]).collect():
+            got.setdefault(r.g, {})[r.i] = r.score
+        for g, vs in data.items():
+            want = _exact_scores(vs)
+            if not ascending:
+                k = max(1, len(set(_exact_edges(vs))) - 1)
+                want = [k + 1 - w for w in want]
+            assert [got[g][i] for i in range(len(vs))] == want
+    pooled = [v for vs in data.values() for v in vs]
+    flat = spark.createDataFrame(list(enumerate(pooled)), "i int, x bigint")
+    scores = {r.i: r.score for r in ordered.quantile_score(flat, "x", 5).collect()}
+    assert [scores[i] for i in range(len(pooled))] == _exact_scores(pooled)
+
+
+def _exact_edges(values, q=5):
+    s = sorted(values)
+    n = len(s)
+    out = []
+    for i in range(q + 1):
+        pos = Fraction(i, q) * (n - 1)
+        lo = int(pos)
+        hi = min(lo + 1, n - 1)
+        out.append(s[lo] + (pos - lo) * (s[hi] - s[lo]))
+    return out
