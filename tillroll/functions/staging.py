@@ -92,14 +92,15 @@ def estimated_bytes(df: DataFrame) -> int:
         return 1 << 62
 
 
-def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
     """Whether ``df`` is small enough to broadcast: by estimate, else by a row count."""
+    max_rows = MAX_BROADCAST_ROWS if max_rows is None else max_rows
     if estimated_bytes(df) <= MAX_BROADCAST_BYTES:
         return True
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int | None = None) -> DataFrame:
     """Join a per-group side table, broadcasting it only when it is provably small."""
     if is_small(small, max_rows):
         return big.join(F.broadcast(small), on, how)
