@@ -4,8 +4,9 @@ Each micro-batch writes a complete new snapshot of the table into its own folder
 ``<path>/batch=<id>``, derived from the latest complete snapshot of an earlier batch.
 A replayed batch (after a failure between the write and the query's commit) rewrites the
 same folder from the same predecessor, so the table is exactly-once without a
-transactional table format. Readers take the newest folder that has Spark's ``_SUCCESS``
-marker. The folders are listed through Hadoop's file system API, so any cluster file
+transactional table format. A snapshot counts once its ``_COMMITTED`` marker exists,
+written after the data (independent of the cluster's ``_SUCCESS`` marker setting);
+readers take the newest committed folder. The folders are listed through Hadoop's file system API, so any cluster file
 system (HDFS, object stores) works.
 
 The whole table is rewritten per micro-batch, which suits report-sized results (per
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PREFIX = "batch="
+MARKER = "_COMMITTED"
 
 
 class SnapshotTable:
@@ -44,7 +46,7 @@ class SnapshotTable:
         for status in fs.listStatus(root):
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith(PREFIX):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)):
                     ids.append(int(name[len(PREFIX):]))
         return sorted(ids)
 
@@ -59,7 +61,11 @@ class SnapshotTable:
         return spark.read.parquet(self._version_path(ids[-1]))
 
     def _publish(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(self._version_path(batch_id))
+        spark = df.sparkSession
+        path = self._version_path(batch_id)
+        df.write.mode("overwrite").parquet(path)
+        _, fs = self._fs(spark)
+        fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, MARKER), True).close()
         self._written.append(batch_id)
         self._prune(df.sparkSession)
 
