@@ -29,6 +29,8 @@ BUCKETS = 1 << 20
 PREFIXES = (4, 5, 6)
 #: Standard errors by which a feature's share of toxic texts must exceed its share of clean ones.
 MIN_Z = 4.0
+#: Times that share must be the share of clean ones, so long clean texts don't collect evidence.
+MIN_LIFT = 10.0
 _MEMO = 1 << 18
 
 
@@ -70,7 +72,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _indicators(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """Features that are clearly more frequent in toxic texts."""
+    """Features that are clearly and many times more frequent in toxic texts."""
     shares = []
     for label in (True, False):
         own = [np.unique(r) for r, t in zip(rows, toxic) if t == label]
@@ -79,12 +81,12 @@ def _indicators(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     (n1, m1), (n0, m0) = shares
     mean = (n1 + n0 + 0.5) / (m1 + m0 + 1)
     z = (n1 / m1 - n0 / m0) / np.sqrt(mean * (1 - mean) * (1 / m1 + 1 / m0))
-    return np.flatnonzero((z >= MIN_Z) & (n1 >= 2))
+    return np.flatnonzero((z >= MIN_Z) & (n1 >= 2) & (n1 / m1 >= MIN_LIFT * (n0 + 0.5) / m0))
 
 
-def fit_severity(texts: Iterable[tuple[np.ndarray, bool]], steps: int = 400, ridge: float = 1e-3) -> Severity:
+def fit_severity(texts: Iterable[tuple[np.ndarray, bool]], steps: int = 400, ridge: float = 1e-4) -> Severity:
     """Fit the model to (features, toxic) pairs; without both classes nothing is ever toxic."""
-    pairs = list(texts)
+    pairs = list({(np.unique(r)[:8].tobytes(), t): (r, t) for r, t in texts}.values())  # copies teach nothing new
     rows, toxic = [r for r, _ in pairs], np.array([t for _, t in pairs], bool)
     chosen = _indicators(rows, toxic) if toxic.any() and not toxic.all() else np.empty(0, np.int64)
     if not len(chosen):
