@@ -6,8 +6,8 @@ published result table. Running the same job again with the same ``state`` folde
 up only files that arrived since, so a scheduler can run it repeatedly (or with a
 processing-time trigger, continuously).
 
-``table`` and ``state`` default to a fresh folder under the session's shared
-checkpoint directory (``spark.checkpoint.dir``).
+``table`` and ``state`` belong together: give both to continue an earlier run, or neither
+for a fresh folder under the session's shared checkpoint directory (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -25,11 +25,13 @@ from tillroll.streaming.sink import SnapshotTable
 def _folders(spark: SparkSession, name: str, table: str | None, state: str | None) -> tuple[str, str]:
     if table and state:
         return table, state
+    if table or state:
+        raise ValueError("give table and state folders together: a result table only continues with its own state")
     root = checkpoint_dir(spark)
     if root is None:
         raise ValueError("give table and state folders or configure spark.checkpoint.dir")
     run = f"{root.rstrip('/')}/tillroll-streams/{name}-{uuid.uuid4().hex}"
-    return table or f"{run}/table", state or f"{run}/state"
+    return f"{run}/table", f"{run}/state"
 
 
 def _finish(spark: SparkSession, query, table: SnapshotTable, columns: list[str], schema: str) -> DataFrame:

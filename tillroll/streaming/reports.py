@@ -26,11 +26,10 @@ from tillroll.streaming.sink import SnapshotTable
 
 def _feed(spark: SparkSession, source_dir: str, schema, file_glob: str | None, max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    # The pattern belongs to the path: it matches single files as well as folders of part files.
+    return reader.parquet(f"{source_dir.rstrip('/')}/{file_glob}" if file_glob else source_dir)
 
 
 def order_feed(spark: SparkSession, source_dir: str, file_glob: str | None = f"{ORDERS_TABLE}*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
