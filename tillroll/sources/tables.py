@@ -76,6 +76,11 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     return _typed(spark.read.format(fmt).load(path), schema)
 
 
+def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Table ``name`` exactly as stored: all columns, in their own order and types."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order: ``order_id, tenant_id, user_id, order_ts, total, channel, items_count``."""
     return read_table(spark, table_path(data_dir, ORDERS_TABLE), ORDERS_SCHEMA)
