@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.scope import Scope
 from tillroll.functions.staging import remove_staged, staged_tables
-from tillroll.operators import baskets, clustering, customers, finance, marketing, products, profiling
+from tillroll.operators import baskets, clustering, customers, finance, marketing, products, profiling, retention
 from tillroll.sources.tables import (
     LINES_TABLE,
     ORDERS_TABLE,
@@ -33,6 +33,7 @@ from tillroll.sources.tables import (
     read_lines,
     read_marketing_cost,
     read_orders,
+    read_stored,
 )
 
 log = logging.getLogger(__name__)
@@ -165,9 +166,11 @@ def revenue_cagr(spark: SparkSession, data_dir: str, tenant_id=DEFAULT_TENANT, s
 def load_monthly_spend(spark: SparkSession, data_dir: str, output=None, rejected_output=None) -> DataFrame:
     """Validate and merge the two monthly spend sheets into one cost table.
 
-    Rows with a malformed month key go to ``rejected_output`` (when given) instead of
-    the cost table.
+    Rows with a malformed month key go to ``rejected_output`` instead of the cost table;
+    by default that is ``<output>_rejected``, beside the written table.
     """
+    if output and not rejected_output:
+        rejected_output = f"{output.rstrip('/')}_rejected"
     costs, rejected = finance.monthly_spend(read_ad_spend(spark, data_dir), read_marketing_cost(spark, data_dir))
     if rejected_output:
         rejected.write.mode("overwrite").parquet(rejected_output)
@@ -207,7 +210,7 @@ def new_vs_returning_revenue(spark: SparkSession, data_dir: str, tenant_id=DEFAU
 
 def table_overview(spark: SparkSession, data_dir: str, output=None) -> DataFrame:
     """Row count and ordered column list of the orders and order-lines tables."""
-    df = profiling.tables_overview({ORDERS_TABLE: read_orders(spark, data_dir), LINES_TABLE: read_lines(spark, data_dir)})
+    df = profiling.tables_overview({name: read_stored(spark, data_dir, name) for name in (ORDERS_TABLE, LINES_TABLE)})
     return write_table(df, output)
 
 
@@ -223,12 +226,20 @@ def order_line_orphans(spark: SparkSession, data_dir: str, output=None) -> DataF
 
 
 def dedupe_order_lines(spark: SparkSession, data_dir: str, output=None) -> DataFrame:
-    """Order lines with re-sent copies removed; logs how many copies were dropped."""
+    """Order lines with re-sent copies removed.
+
+    With ``output``, a one-row table ``<output>_counts`` beside it says how many lines were
+    read and kept and how many copies were dropped.
+    """
     lines = read_lines(spark, data_dir)
     clean = write_table(profiling.dedupe_lines(lines), output)
     if output:
-        dropped = lines.count() - clean.count()
-        log.info("dedupe_order_lines: dropped %d re-sent copies", dropped)
+        read, kept = lines.count(), clean.count()
+        counts = spark.range(1).select(*[
+            F.lit(n).cast("bigint").alias(c) for c, n in (("lines_read", read), ("lines_kept", kept), ("copies_dropped", read - kept))
+        ])
+        counts.write.mode("overwrite").parquet(f"{output.rstrip('/')}_counts")
+        log.info("dedupe_order_lines: dropped %d re-sent copies", read - kept)
     return clean
 
 
@@ -504,6 +515,30 @@ def flat_bundles(spark: SparkSession, data_dir: str, tenant_id=DEFAULT_TENANT, o
     return write_table(baskets.flat_bundles(read_lines(spark, data_dir), Scope(tenant_id)), output)
 
 
+def dated_flat_bundles(spark: SparkSession, data_dir: str, tenant_id=DEFAULT_TENANT, start=None, end=None, as_of=DEFAULT_AS_OF, output=None) -> DataFrame:
+    """Top bundle rules among the orders of a period, flattened to SKU lists with names."""
+    o, li = _ol(spark, data_dir)
+    return write_table(baskets.flat_bundles(li, _scope(tenant_id, start, end, as_of), orders=o), output)
+
+
+# ---------------------------------------------------------------- customers over time
+
+
+def cohort_retention(spark: SparkSession, data_dir: str, output=None) -> DataFrame:
+    """Returning customers and their spend per tenant, monthly cohort and months since."""
+    return write_table(retention.cohort_retention(read_orders(spark, data_dir)), output)
+
+
+def rfm_segment_migration(spark: SparkSession, data_dir: str, before=dt.date(2024, 6, 30), after=DEFAULT_AS_OF, output=None) -> DataFrame:
+    """Customers of every tenant per pair of value segments at two dates."""
+    return write_table(retention.segment_migration(read_orders(spark, data_dir), before, after), output)
+
+
+def repeat_purchase_interval(spark: SparkSession, data_dir: str, output=None) -> DataFrame:
+    """Median days between consecutive orders per tenant and value segment."""
+    return write_table(retention.repeat_purchase_interval(read_orders(spark, data_dir)), output)
+
+
 def _wrap_jobs() -> None:
     module = sys.modules[__name__]
     for name, fn in list(vars(module).items()):
