@@ -11,9 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.functions.staging import checkpoint_dir
 from tillroll.llm import decontaminate, mixing, sharding, simhash, toxicity
-from tillroll.llm.jobs import N_SHARDS, read_table
+from tillroll.llm.jobs import N_SHARDS, read_table, shared_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,10 +52,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the ``documents`` table, each written below the checkpoint folder."""
-    root = checkpoint_dir(spark)
-    if root is None:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    folder, docs = f"{root.rstrip('/')}/corpus-{uuid.uuid4().hex}", read_table(spark, sf_dir, "documents")
+    folder, docs = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}", read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")

@@ -6,6 +6,8 @@ applies one operator with production parameters and returns its result as plain
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder of the session; a local session without one gets a temporary folder."""
+    if checkpoint_dir(spark) is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="corpus-"))
+    return checkpoint_dir(spark).rstrip("/")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle=4, distance=4)
@@ -50,10 +61,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as WARC archives below the checkpoint folder and list their records as read back."""
-    root = checkpoint_dir(spark)
-    if root is None:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    folder = warc.new_archive_folder(root)
+    folder = warc.new_archive_folder(shared_folder(spark))
     warc.write_warc(read_table(spark, data_dir, "pages"), folder)
     return warc.read_warc(spark, folder).select(
         F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest",
