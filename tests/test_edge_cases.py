@@ -13,6 +13,7 @@ from itertools import combinations
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.shop import lines_df, orders_df
@@ -70,19 +71,24 @@ def test_quantile_score_matches_exact_fractions(spark, values):
     assert _scores(spark, values) == _exact_scores(values)
 
 
-def test_running_sum_matches_single_window(spark, monkeypatch):
-    """The range-split running total equals the plain one, ties resolved by the later key."""
-    import tillroll.operators.ordered as ordered
-
-    rows = [(f"s{i:03d}", Decimal(i % 17)) for i in range(300)]
-    df = spark.createDataFrame(rows, "entity string, revenue decimal(28,2)")
+def test_running_sum_spreads_equal_keys_and_matches_one_window(spark):
+    """Most rows share the leading sort key; they still lie in several ranges."""
+    rows = [(i % 2, f"s{i:04d}", Decimal(i % 17 if i % 5 == 0 else 0)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g int, entity string, revenue decimal(28,2)")
     order = [F.col("revenue").desc(), F.col("entity").asc()]
-    plain = {r.entity: r._cum for r in running_sum(df, "revenue", order, "revenue", descending=True).collect()}
-    monkeypatch.setattr(ordered, "SINGLE_TASK_ROWS", 10)
-    monkeypatch.setattr(ordered, "SINGLE_TASK_BYTES", 0)
-    monkeypatch.setattr(ordered, "RANGE_COUNT", 8)
-    split = {r.entity: r._cum for r in ordered.running_sum(df, "revenue", order, "revenue", descending=True).collect()}
-    assert split == plain
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for keys in ([], ["g"]):
+            got = running_sum(df, {"run": "revenue"}, order, keys)
+            window = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+            want = df.withColumn("run", F.sum("revenue").over(window))
+            assert {r.entity: r.run for r in got.collect()} == {r.entity: r.run for r in want.collect()}
+            totals = {r.g: r.run_total for r in got.collect()}
+            assert totals == {g: sum(r[2] for r in rows if not keys or r[0] == g) for g in (0, 1)}
+        zero = df.where("revenue = 0").repartitionByRange(*order).groupBy(F.spark_partition_id()).count()
+        assert zero.count() > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def test_identical_customers_are_low_value(spark):
@@ -97,8 +103,8 @@ def _pareto(spark, revenues):
     rows = [(f"S{i}", Decimal(r)) for i, r in enumerate(revenues)]
     df = spark.createDataFrame(rows, "entity string, revenue decimal(28,2)")
     order = [F.col("revenue").desc(), F.col("entity").asc()]
-    cur = running_sum(df, "revenue", order, "revenue", descending=True)
-    return sorted(r.entity for r in cur.filter(F.col("_cum") <= F.col("_total") * F.lit(Decimal("0.8"))).collect())
+    cur = running_sum(df, {"run": "revenue"}, order)
+    return sorted(r.entity for r in cur.filter(F.col("run") <= F.col("run_total") * F.lit(Decimal("0.8"))).collect())
 
 
 def test_pareto_boundaries(spark):
@@ -227,8 +233,8 @@ def test_rules_match_brute_force(spark, sets):
         assert all(abs(x - y) < 1e-12 for x, y in zip(got[key], values))
 
 
-def test_range_split_quantiles_per_group_match_exact(spark, monkeypatch):
-    """The large-input path (value ranges, per-group bounds, offset join) gives exact scores."""
+def test_quantiles_per_group_match_exact(spark):
+    """Ranges, offsets and groups together give exact scores."""
     import random
 
     import tillroll.operators.ordered as ordered
@@ -237,9 +243,6 @@ def test_range_split_quantiles_per_group_match_exact(spark, monkeypatch):
     data = {g: [rng.choice([0, 1, 1, 2, 3, 5, 8, 13, 21, 21, 21]) * (g + 1) + rng.randint(0, 3) for _ in range(120)] for g in range(3)}
     rows = [(g, i, v) for g, vs in data.items() for i, v in enumerate(vs)]
     df = spark.createDataFrame(rows, "g int, i int, x bigint")
-    monkeypatch.setattr(ordered, "SINGLE_TASK_ROWS", 5)
-    monkeypatch.setattr(ordered, "SINGLE_TASK_BYTES", 0)
-    monkeypatch.setattr(ordered, "RANGE_COUNT", 8)
     for ascending in (True, False):
         got = {}
         for r in ordered.quantile_score(df, "x", 5, ascending, partition_by=["g"]).collect():

@@ -1,10 +1,10 @@
 """Order-dependent operators that must scale: running totals and exact quantiles.
 
 A window ordered over a whole table runs in a single task. Here a running total is
-split by value range instead: approximate quantiles of the leading sort key cut the rows
-into ranges, each range is totalled, the (few) range offsets are prefix-summed, and the
-running window then runs inside each range in parallel. The approximation only decides
-how evenly the work is spread; the totals themselves are exact.
+split by range instead: the rows are range-partitioned by their sort order, each range is
+totalled, the (few) range totals are summed up, and the running window then runs inside
+each range in parallel. Spark samples the rows to choose the ranges; that only decides how
+evenly the work is spread, and the totals themselves are exact.
 
 Exact quantiles (linear interpolation between order statistics, Hyndman and Fan's
 definition 7) are built on it: the values are first counted by distinct value, so a
@@ -24,87 +24,38 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.staging import estimated_bytes, join_small
+from tillroll.functions.staging import join_small, stage
 
-# Groups up to this many rows get one plain window each (one task is fastest there);
-# inputs whose estimated size is below SINGLE_TASK_BYTES skip the row count.
-SINGLE_TASK_ROWS = 200_000
-SINGLE_TASK_BYTES = 8 * 1024 * 1024
-# Number of value ranges a large input is cut into.
-RANGE_COUNT = 256
 
+def running_sum(df: DataFrame, values: dict[str, str], order: Sequence[Column], partition_by: Sequence[str] = ()) -> DataFrame:
+    """Add running sums in ``order`` (row by row) and their group totals.
 
-def _range_probs() -> list[float]:
-    return [i / RANGE_COUNT for i in range(1, RANGE_COUNT)]
+    ``values`` maps each new column to the column it sums; the group's total goes to
+    ``<new column>_total``. ``partition_by`` restarts the sums for every group.
 
-
-def count_below(bounds: Column, v: Column, size: int, descending: bool = False) -> Column:
-    """Number of entries of the sorted array ``bounds`` below ``v`` (above it when descending).
-
-    Written out as a binary search over fixed positions, so it is an ordinary
-    expression that whole-stage codegen compiles, about ``log2(size)`` comparisons per row.
-    """
-
-    def between(lo: int, hi: int) -> Column:
-        if lo >= hi:
-            return F.lit(0)
-        mid = (lo + hi) // 2
-        b = F.element_at(bounds, mid + 1)
-        if descending:
-            return F.when(b > v, F.lit(hi - mid) + between(lo, mid)).otherwise(between(mid + 1, hi))
-        return F.when(b < v, F.lit(mid - lo + 1) + between(mid + 1, hi)).otherwise(between(lo, mid))
-
-    return between(0, size)
-
-
-def running_sum(
-    df: DataFrame,
-    value: str,
-    order: Sequence[Column],
-    range_key: str,
-    descending: bool = False,
-    partition_by: Sequence[str] = (),
-    out: str = "_cum",
-    total_out: str = "_total",
-) -> DataFrame:
-    """Add the running sum of ``value`` in ``order`` (row by row) and the group total.
-
-    ``order`` is the full sort order; its leading key must be ``range_key`` (numeric,
-    never NULL), ascending or, with ``descending``, descending. ``partition_by`` restarts the sum
-    for every group. Groups small enough for one task use one plain window each; a
-    larger group is cut into value ranges whose offsets are prefix-summed. Ties in the
-    leading key always fall in the same range, so the later keys of ``order`` decide
-    among them exactly as a single window would.
+    The rows are sorted into ranges of the whole ``order``, so rows that are equal in its
+    leading key can lie in several ranges and no task holds more than one range. The
+    ranges are stored with the rows: each is then totalled, the totals (one row per range)
+    are summed up to offsets, and a window runs inside every range.
     """
     keys = list(partition_by)
-    by_group = Window.partitionBy(*keys)
-    if estimated_bytes(df) <= SINGLE_TASK_BYTES:
-        biggest = 0
-    else:
-        sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-        biggest = sizes.agg(F.max("_n")).first()[0] or 0
-    if biggest <= SINGLE_TASK_ROWS:
-        frame = by_group.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.withColumn(out, F.sum(value).over(frame)).withColumn(total_out, F.sum(value).over(by_group))
-    probs = _range_probs()
-    stats = df.groupBy(*keys).agg(F.percentile_approx(range_key, probs, 10 * RANGE_COUNT).alias("_bounds"))
-    if not keys:
-        bounds = stats.first()["_bounds"]
-        df = df.withColumn("_bounds", F.array(*[F.lit(b) for b in bounds]))
-    else:
-        df = join_small(df, stats, keys)
-    df = df.withColumn("_range", count_below(F.col("_bounds"), F.col(range_key), len(probs), descending)).drop("_bounds")
-    totals = df.groupBy(*keys, "_range").agg(F.sum(value).alias("_range_total"))
-    prefix = by_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranged = stage(df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    totals = ranged.groupBy(*keys, "_range").agg(*[F.sum(v).alias(out) for out, v in values.items()])
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *keys,
         "_range",
-        (F.sum("_range_total").over(prefix) - F.col("_range_total")).alias("_offset"),
-        F.sum("_range_total").over(by_group).alias(total_out),
+        *[F.sum(out).over(before).alias(f"_before_{out}") for out in values],
+        *[F.sum(out).over(group).alias(f"{out}_total") for out in values],
     )
-    df = join_small(df, offsets, [*keys, "_range"])
-    frame = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn(out, F.sum(value).over(frame) + F.col("_offset")).drop("_range", "_offset")
+    within = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ranged.select("*", *[F.sum(v).over(within).alias(f"_within_{out}") for out, v in values.items()])
+    joined = join_small(summed, offsets, [*keys, "_range"])
+    for out in values:
+        start = F.coalesce(F.col(f"_before_{out}"), F.lit(0))
+        joined = joined.withColumn(out, F.col(f"_within_{out}") + start).drop(f"_within_{out}", f"_before_{out}")
+    return joined.drop("_range")
 
 
 def _as_fractions(probs: Sequence) -> list[Fraction]:
@@ -136,12 +87,12 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence, partition_by: Se
     d = quantile_denominator(fr)
     nums = [int(p * d) for p in fr]
     counts = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    ranked = running_sum(counts, "_c", [F.col(value).asc()], value, partition_by=keys)
+    ranked = running_sum(counts, {"_cum": "_c"}, [F.col(value).asc()], keys)
     # For each probability a/d: position (n - 1) * a / d = lo + rem / d; the order
     # statistics at ranks lo and lo + (rem > 0) are located within this value's rank span.
     targets = []
     for i, a in enumerate(nums):
-        pos = f"((_total - 1) * {a})"
+        pos = f"((_cum_total - 1) * {a})"
         rem = f"pmod({pos}, {d})"
         lo = f"CAST(({pos} - {rem}) DIV {d} AS BIGINT)"
         hi = f"({lo} + CASE WHEN {rem} > 0 THEN 1 ELSE 0 END)"

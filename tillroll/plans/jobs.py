@@ -287,7 +287,7 @@ def pareto_categories(spark: SparkSession, data_dir: str, tenant_id=DEFAULT_TENA
 def pareto_categories_by_tenant(spark: SparkSession, data_dir: str, start=None, end=None, as_of=DEFAULT_AS_OF, output=None) -> DataFrame:
     """Every tenant's head categories (running share within 80%) over twelve months."""
     o, li = _ol(spark, data_dir)
-    return write_table(products.pareto_by_tenant(o, li, _scope(None, start, end, as_of), "category"), output)
+    return write_table(products.pareto(o, li, _scope(None, start, end, as_of), "category", per_tenant=True), output)
 
 
 def pareto_products_all_time(spark: SparkSession, data_dir: str, tenant_id=DEFAULT_TENANT, output=None) -> DataFrame:

@@ -45,7 +45,7 @@ def tenant_reports(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> d
         "monthly_active_users": profiling.monthly_active_users_approx(orders),
         "customer_spend_quantiles": customers.customer_spend_quantiles_approx(orders, everyone),
         "top_products": products.top_products_by_tenant(orders, lines, trailing),
-        "category_pareto": products.pareto_by_tenant(orders, lines, trailing, "category"),
+        "category_pareto": products.pareto(orders, lines, trailing, "category", per_tenant=True),
         "association_rules": rules.select("tenant_id", "antecedents", "consequents", "support", "confidence", "lift"),
         "order_line_orphans": profiling.order_line_orphans(orders, lines),
     }
