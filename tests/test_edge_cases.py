@@ -150,6 +150,15 @@ def test_rules_every_split(spark):
     assert all(lifts[(c, a)] == v for (a, c), v in lifts.items())
 
 
+def test_rules_of_sets_longer_than_one_mask(spark):
+    """Splits of a 14-item set are enumerated in two parts; every one of them appears once."""
+    items = [f"i{j:02d}" for j in range(14)]
+    subsets = [(list(c), 1, 1) for r in range(1, 15) for c in combinations(items, r)]
+    sets = spark.createDataFrame(subsets, "items array<string>, freq bigint, n_baskets bigint")
+    rules = baskets.association_rules(sets, 1.0).where(F.size("items") == 14)
+    assert rules.count() == 2**14 - 2 == rules.select("antecedents").distinct().count()
+
+
 def _brute_force(sets, min_support):
     n = len(sets)
     floor = -(-Fraction(str(min_support)) * n // 1)

@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import sf_dir
+from tests.conftest import assert_rows_equal, sf_dir
 from tillroll.functions.scope import Scope
 from tillroll.operators import clustering, customers, profiling
 from tillroll.plans import jobs
@@ -150,6 +150,26 @@ def test_nightly_report_covers_every_tenant(spark, orders):
     assert reports["segment_overview"] == tenants
 
 
+def test_nightly_rows_of_one_tenant_equal_its_own_reports(spark):
+    """Every report that also exists for a single tenant."""
+    from tillroll.plans.nightly import tenant_reports
+
+    folder = sf_dir("0.001")
+    nightly = tenant_reports(spark, folder)
+    own = {
+        "financial_overview": "financial_overview", "marketing_overview": "marketing_overview",
+        "sku_pareto": "pareto_products", "category_pareto": "pareto_categories", "pareto_summary": "pareto_summary",
+        "product_overview": "product_overview", "category_overview": "category_overview", "yoy_revenue_change": "yoy_revenue_change",
+        "basket_size_change": "mom_basket_size_change", "basket_size_delta": "basket_size_delta",
+        "rfm_cell_summary": "rfm_cell_summary", "top_itemsets": "top_itemsets", "association_rules": "association_rules",
+        "monthly_revenue_growth": "monthly_revenue_growth", "new_vs_returning_revenue": "new_vs_returning_revenue",
+    }
+    for report, job in own.items():
+        want = getattr(jobs, job)(spark, folder)
+        got = nightly[report].where("tenant_id = 616").drop("tenant_id").toDF(*want.columns)
+        assert_rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 

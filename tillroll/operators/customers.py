@@ -198,17 +198,22 @@ def segment_overview_by_tenant(orders: DataFrame, scope: Scope) -> DataFrame:
     return segment_summary(segs, ["tenant_id"], keys_source=tenants)
 
 
-def rfm_cell_summary(orders: DataFrame, scope: Scope) -> DataFrame:
-    """Customers and mean AOV per three-digit RFM code (R, F, M scores)."""
-    segs = rfm_segments(orders, scope)
+def cell_summary(segments: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Customers and mean AOV per three-digit RFM code of scored customers."""
+    keys = list(keys or [])
     code = F.concat(*[F.col(c).cast("string") for c in ("r_score", "f_score", "m_score")])
     return (
-        segs.groupBy(code.alias("rfm_code"))
+        segments.groupBy(*keys, code.alias("rfm_code"))
         .agg(F.count(F.lit(1)).alias("num_customers"), F.avg("aov").alias("avg_aov"))
-        .orderBy(F.desc("avg_aov"), "rfm_code")
+        .orderBy(*keys, F.desc("avg_aov"), "rfm_code")
     )
 
 
+def rfm_cell_summary(orders: DataFrame, scope: Scope) -> DataFrame:
+    """Customers and mean AOV per three-digit RFM code (R, F, M scores)."""
+    return cell_summary(rfm_segments(orders, scope))
+
+
 def top_rfm_cells(orders: DataFrame, scope: Scope, n: int = 5) -> DataFrame:
     """The ``n`` most populated RFM codes, ties by code."""
     cells = rfm_cell_summary(orders, scope)
@@ -291,11 +296,11 @@ def segment_top_products(orders: DataFrame, lines: DataFrame, scope: Scope, n: i
     """The ``n`` highest-revenue SKUs inside each value segment, ties by SKU."""
     segs = rfm_segments(orders, scope).select("user_id", "segment")
     o = scoped_orders(orders, scope, require_ts=True).filter(F.col("user_id").isNotNull())
-    o = o.select("order_id", F.col("tenant_id").alias("_ot"), "user_id")
+    o = o.select("order_id", F.col("tenant_id").alias("_ot"), "user_id").join(segs, "user_id")
     li = lines.filter(real_sku("sku"))
     if scope.tenant_id is not None:
         li = li.filter(F.col("tenant_id") == F.lit(scope.tenant_id))
-    joined = li.join(o, "order_id").filter(F.col("tenant_id") == F.col("_ot")).join(segs, "user_id")
+    joined = li.join(o, "order_id").filter(F.col("tenant_id") == F.col("_ot"))
     per_sku = joined.groupBy("segment", "sku").agg(money_sum("total").alias("revenue"))
     w = Window.partitionBy("segment").orderBy(F.desc("revenue"), "sku")
     return per_sku.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n).select("segment", "sku", "revenue")

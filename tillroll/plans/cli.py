@@ -38,14 +38,22 @@ def main(argv=None) -> int:
     p.add_argument("--end", help="last day of the period (YYYY-MM-DD)")
     p.add_argument("--as-of", dest="as_of", help="last day of the default trailing period")
     p.add_argument("--state", help="streaming reports: folder of the query's saved progress")
+    p.add_argument("--top", dest="n", type=int, help="number of products, bundles or rows to list")
+    p.add_argument("--min-support", type=float, help="basket reports: smallest share of baskets")
+    p.add_argument("--min-lift", type=float, help="basket reports: smallest lift of a rule")
+    p.add_argument("--by", choices=("product", "category"), help="product_overview: what to list")
+    p.add_argument("--metric", choices=("revenue", "units"), help="product_overview: what to rank by")
+    p.add_argument("--direction", choices=("top", "bottom"), help="product_overview: best or worst sellers")
+    p.add_argument("--rejected-out", dest="rejected_output", help="load_monthly_spend: folder for rows with a malformed month")
     args = p.parse_args(argv)
     fn = reports[args.report]
     params = inspect.signature(fn).parameters
-    kwargs = {}
-    options = (("tenant_id", args.tenant), ("start", args.start), ("end", args.end), ("as_of", args.as_of), ("state", args.state))
-    for key, value in options:
-        if value is not None and key in params:
-            kwargs[key] = value
+    given = {k: v for k, v in vars(args).items() if v is not None and k not in ("report", "data", "out")}
+    given |= {"tenant_id": given.pop("tenant")} if "tenant" in given else {}
+    unused = sorted(set(given) - set(params))
+    if unused:
+        p.error(f"{args.report} takes no {', '.join(unused)}")
+    kwargs = dict(given)
     if args.out:
         kwargs["output" if "output" in params else "table"] = args.out
     spark = SparkSession.builder.appName(f"tillroll-{args.report}").getOrCreate()

@@ -328,10 +328,13 @@ def basket_size_delta(spark: SparkSession, data_dir: str, tenant_id=DEFAULT_TENA
     return write_table(df, output)
 
 
-def product_overview(spark: SparkSession, data_dir: str, tenant_id=DEFAULT_TENANT, start=None, end=None, as_of=DEFAULT_AS_OF, n: int = 10, output=None) -> DataFrame:
+def product_overview(
+    spark: SparkSession, data_dir: str, tenant_id=DEFAULT_TENANT, start=None, end=None, as_of=DEFAULT_AS_OF,
+    n: int = 10, by="product", metric="revenue", direction="top", output=None,
+) -> DataFrame:
     """Top products (SKU and name) by revenue, with units."""
     o, li = _ol(spark, data_dir)
-    df = products.product_overview(o, li, _scope(tenant_id, start, end, as_of), "product", "revenue", "top", n)
+    df = products.product_overview(o, li, _scope(tenant_id, start, end, as_of), by, metric, direction, n)
     return write_table(df, output)
 
 

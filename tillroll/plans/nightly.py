@@ -15,7 +15,7 @@ from tillroll.functions.scope import ALL_TIME, Scope
 from tillroll.functions.staging import remove_staged, stage, staged_tables
 from tillroll.operators import baskets, clustering, customers, finance, marketing, products, profiling
 from tillroll.plans.jobs import DEFAULT_AS_OF
-from tillroll.sources.tables import read_lines, read_orders
+from tillroll.sources.tables import read_ad_spend, read_lines, read_marketing_cost, read_orders
 
 
 def tenant_reports(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
@@ -24,11 +24,14 @@ def tenant_reports(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> d
     everyone = Scope()
     trailing = Scope(as_of=as_of)
     keys = ["tenant_id"]
-    itemsets, _ = baskets.mine(orders, lines, trailing, 0.01, per_tenant=True)
+    sheets = {"ad_spend": read_ad_spend(spark, data_dir), "marketing_cost": read_marketing_cost(spark, data_dir)}
+    # Itemsets feed their own report, the top sets and the rules.
+    itemsets = stage(baskets.mine(orders, lines, trailing, 0.01, per_tenant=True)[0])
     rules = baskets.top_rules(baskets.association_rules(itemsets, 1.2, keys), 10, keys)
     # RFM features are computed once and feed the RFM segments, their overview and k-means.
     features = stage(customers.rfm_features(orders, everyone, per_tenant=True))
     segments = stage(customers.score_rfm(features, keys))
+    clusters = stage(clustering.kmeans_assign(features, keys))
     return {
         "tenant_kpi_scorecard": profiling.tenant_scorecard(orders),
         "segment_overview": customers.segment_summary(segments, keys, keys_source=orders.select("tenant_id")),
@@ -36,16 +39,28 @@ def tenant_reports(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> d
             "tenant_id", "user_id", "recency", "frequency", "monetary", "aov",
             "r_score", "f_score", "m_score", "rfm_total", "segment",
         ),
-        "kmeans_segments": clustering.kmeans_assign(features, keys).select("tenant_id", "user_id", "segment"),
+        "kmeans_segments": clusters.select("tenant_id", "user_id", "segment"),
+        "kmeans_segment_profile": clustering.segment_profile(clusters, keys),
+        "rfm_cell_summary": customers.cell_summary(segments, keys),
         "channel_performance": marketing.channel_performance(orders, everyone, per_tenant=True),
         "monthly_revenue": marketing.monthly_aov(orders, everyone, ALL_TIME, per_tenant=True),
         "monthly_revenue_growth": marketing.monthly_revenue_growth(orders, trailing, per_tenant=True),
-        "monthly_financial_kpis": finance.monthly_kpis(orders, trailing, per_tenant=True),
+        "marketing_overview": marketing.marketing_overview(orders, trailing, per_tenant=True),
+        "financial_overview": finance.financial_overview(orders, trailing, **sheets, per_tenant=True),
         "new_vs_returning_revenue": finance.new_vs_returning_revenue(orders, trailing, per_tenant=True),
         "monthly_active_users": profiling.monthly_active_users_approx(orders),
         "customer_spend_quantiles": customers.customer_spend_quantiles_approx(orders, everyone),
         "top_products": products.top_products_by_tenant(orders, lines, trailing),
+        "sku_pareto": products.pareto(orders, lines, trailing, "sku", per_tenant=True),
         "category_pareto": products.pareto(orders, lines, trailing, "category", per_tenant=True),
+        "pareto_summary": products.pareto_summary(orders, lines, trailing, per_tenant=True),
+        "product_overview": products.product_overview(orders, lines, trailing, per_tenant=True),
+        "category_overview": products.product_overview(orders, lines, trailing, "category", "units", per_tenant=True),
+        "yoy_revenue_change": products.yoy_revenue_change(orders, lines, trailing, per_tenant=True),
+        "basket_size_change": products.basket_size_change(orders, trailing, per_tenant=True),
+        "basket_size_delta": products.basket_size_delta(orders, trailing, per_tenant=True),
+        "frequent_itemsets": itemsets,
+        "top_itemsets": baskets.top_itemsets(itemsets, keys=keys).select("tenant_id", "items", "freq", "support"),
         "association_rules": rules.select("tenant_id", "antecedents", "consequents", "support", "confidence", "lift"),
         "order_line_orphans": profiling.order_line_orphans(orders, lines),
     }
