@@ -24,8 +24,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.scope import Scope
-from tillroll.functions.staging import remove_staged, staged_tables
-from tillroll.operators import baskets, clustering, customers, finance, marketing, products, profiling, retention
+from tillroll.functions.staging import remove_staged, stage, staged_tables
+from tillroll.operators import (
+    baskets,
+    clustering,
+    customers,
+    finance,
+    marketing,
+    products,
+    profiling,
+    propensity,
+    recommend,
+    retention,
+    sales,
+)
 from tillroll.sources.tables import (
     LINES_TABLE,
     ORDERS_TABLE,
@@ -225,6 +237,12 @@ def order_line_orphans(spark: SparkSession, data_dir: str, output=None) -> DataF
     return write_table(df, output)
 
 
+def _write_counts(spark: SparkSession, output: str, **counts: int) -> None:
+    """Write a one-row table of row counts beside ``output``."""
+    row = spark.range(1).select(*[F.lit(n).cast("bigint").alias(name) for name, n in counts.items()])
+    row.write.mode("overwrite").parquet(f"{output.rstrip('/')}_counts")
+
+
 def dedupe_order_lines(spark: SparkSession, data_dir: str, output=None) -> DataFrame:
     """Order lines with re-sent copies removed.
 
@@ -235,14 +253,29 @@ def dedupe_order_lines(spark: SparkSession, data_dir: str, output=None) -> DataF
     clean = write_table(profiling.dedupe_lines(lines), output)
     if output:
         read, kept = lines.count(), clean.count()
-        counts = spark.range(1).select(*[
-            F.lit(n).cast("bigint").alias(c) for c, n in (("lines_read", read), ("lines_kept", kept), ("copies_dropped", read - kept))
-        ])
-        counts.write.mode("overwrite").parquet(f"{output.rstrip('/')}_counts")
+        _write_counts(spark, output, lines_read=read, lines_kept=kept, copies_dropped=read - kept)
         log.info("dedupe_order_lines: dropped %d re-sent copies", read - kept)
     return clean
 
 
+def build_sales_table(spark: SparkSession, data_dir: str, output=None) -> DataFrame:
+    """Distinct order lines with their order's customer, time and channel.
+
+    With ``output``, lines without a usable order go to ``<output>_rejected`` with their
+    reason, and ``<output>_counts`` says how many lines were kept, rejected and repeated.
+    """
+    o, li = _ol(spark, data_dir)
+    matched = sales.match_lines(o, li)
+    if not output:
+        return sales.sales(matched)
+    matched = stage(matched)
+    table = write_table(sales.sales(matched), output)
+    rejected = write_table(sales.rejected_lines(matched, li.columns), f"{output.rstrip('/')}_rejected")
+    kept, unusable = table.count(), rejected.count()
+    _write_counts(spark, output, lines_kept=kept, lines_rejected=unusable, lines_repeated=li.count() - kept - unusable)
+    return table
+
+
 def tenant_kpi_scorecard(spark: SparkSession, data_dir: str, output=None) -> DataFrame:
     """One all-time headline row per tenant."""
     return write_table(profiling.tenant_scorecard(read_orders(spark, data_dir)), output)
@@ -542,6 +575,17 @@ def repeat_purchase_interval(spark: SparkSession, data_dir: str, output=None) ->
     return write_table(retention.repeat_purchase_interval(read_orders(spark, data_dir)), output)
 
 
+def repurchase_propensity(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, output=None) -> DataFrame:
+    """Every customer's chance to order again within 90 days, learned from the last 90."""
+    return write_table(propensity.repurchase_propensity(read_orders(spark, data_dir), as_of), output)
+
+
+def cross_sell_recommendations(spark: SparkSession, data_dir: str, start=None, end=None, as_of=DEFAULT_AS_OF, n: int = 5, output=None) -> DataFrame:
+    """Products to offer each customer of every tenant next, best first."""
+    o, li = _ol(spark, data_dir)
+    return write_table(recommend.cross_sell(o, li, _scope(None, start, end, as_of), n), output)
+
+
 def _wrap_jobs() -> None:
     module = sys.modules[__name__]
     for name, fn in list(vars(module).items()):
