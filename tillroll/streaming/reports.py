@@ -5,23 +5,22 @@ rows can arrive in any order and in any number of files. The running aggregates
 in Spark's state store, keyed by the report's groups; no watermark is set because the
 reports must accept an order imported long after its time (a month is never closed).
 Progress is kept in the query's checkpoint folder, and results are published through
-:class:`~tillroll.streaming.sink.SnapshotTable`, so a stopped query resumes without
+:class:`~tillroll.streaming.sink.ChangeTable`, so a stopped query resumes without
 losing or double-counting rows.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillroll.functions.expr import month_key, ratio
 from tillroll.sources.tables import LINES_SCHEMA, LINES_TABLE, ORDERS_SCHEMA, ORDERS_TABLE
-from tillroll.streaming.sink import SnapshotTable
+from tillroll.streaming.sink import ChangeTable
+
+#: State stores of a query at most. Unlike batch shuffles they can't be merged at run time.
+STATE_PARTITIONS = 400
 
 
 def _feed(spark: SparkSession, source_dir: str, schema, file_glob: str | None, max_files_per_trigger: int | None) -> DataFrame:
@@ -77,81 +76,51 @@ def sku_revenue_updates(lines: DataFrame) -> DataFrame:
     )
 
 
-FIRST_ORDER_CHANGES = "tenant_id int, month string, new_customers long"
-FIRST_ORDER_STATE = "first_us long, first_month string"
-
-EPOCH_NTZ = "1970-01-01 00:00:00"
-
+def first_order_updates(orders: DataFrame) -> DataFrame:
+    """Running time of each customer's first order; it moves back when an earlier order arrives."""
+    df = orders.filter(F.col("user_id").isNotNull() & F.col("order_ts").isNotNull())
+    return df.groupBy("tenant_id", "user_id").agg(F.min("order_ts").alias("first_order"))
 
-def _first_order(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep one customer's earliest order time; emit count moves when it gets earlier."""
-    best_us, best_month = None, None
-    for pdf in batches:
-        us = pdf["_us"].to_numpy()
-        i = int(us.argmin())
-        if best_us is None or us[i] < best_us:
-            best_us, best_month = int(us[i]), pdf["_month"].iat[i]
-    if best_us is None:
-        return
-    known_us, known_month = state.get if state.exists else (None, None)
-    if known_us is not None and known_us <= best_us:
-        return
-    state.update((best_us, best_month))
-    if known_us is None:
-        yield pd.DataFrame({"tenant_id": [key[0]], "month": [best_month], "new_customers": [1]})
-    else:
-        yield pd.DataFrame({"tenant_id": [key[0], key[0]], "month": [best_month, known_month], "new_customers": [1, -1]})
 
-
-def first_order_changes(orders: DataFrame) -> DataFrame:
-    """Signed moves of customers between first-order months, as orders arrive.
-
-    State per (tenant, customer) is the earliest order time seen so far; when an earlier
-    order arrives the customer leaves their old month (-1) and joins the new one (+1).
-    Order times are encoded as microseconds since the epoch in wall-clock terms, so the
-    session time zone plays no part.
-    """
-    epoch = F.lit(EPOCH_NTZ).cast("timestamp_ntz")
-    df = orders.filter(F.col("user_id").isNotNull() & F.col("order_ts").isNotNull()).select(
-        "tenant_id",
-        "user_id",
-        F.timestamp_diff("MICROSECOND", epoch, F.col("order_ts")).alias("_us"),
-        month_key("order_ts").alias("_month"),
-    )
-    return df.groupBy("tenant_id", "user_id").applyInPandasWithState(
-        _first_order, FIRST_ORDER_CHANGES, FIRST_ORDER_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def _start(updates: DataFrame, sink, checkpoint: str, mode: str, trigger: dict) -> StreamingQuery:
-    return (
-        updates.writeStream.outputMode(mode)
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
+def new_customers(first_orders: DataFrame) -> DataFrame:
+    """Customers per tenant and month of their first order."""
+    return first_orders.groupBy("tenant_id", month_key("first_order").alias("month")).agg(
+        F.count(F.lit(1)).alias("new_customers")
     )
 
 
-def start_channel_performance(orders: DataFrame, table: SnapshotTable, checkpoint: str, tenant_id: int | None, trigger=None) -> StreamingQuery:
+def _start(updates: DataFrame, table: ChangeTable, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Keep ``table`` current; a query keeps the number of state partitions that it began with."""
+    conf, name = updates.sparkSession.conf, "spark.sql.shuffle.partitions"
+    batch_partitions = conf.get(name)
+    conf.set(name, str(min(int(batch_partitions), STATE_PARTITIONS)))
+    try:  # the query copies the session's settings when it starts
+        return (
+            updates.writeStream.outputMode("update")
+            .foreachBatch(table.upsert)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True}))
+            .start()
+        )
+    finally:
+        conf.set(name, batch_partitions)
+
+
+def start_channel_performance(orders: DataFrame, table: ChangeTable, checkpoint: str, tenant_id: int | None, trigger=None) -> StreamingQuery:
     """Keep ``table`` (channel, orders, revenue) current as orders arrive."""
-    return _start(channel_performance_updates(orders, tenant_id), table.upsert, checkpoint, "update", trigger or {"availableNow": True})
+    return _start(channel_performance_updates(orders, tenant_id), table, checkpoint, trigger)
 
 
-def start_monthly_revenue(orders: DataFrame, table: SnapshotTable, checkpoint: str, trigger=None) -> StreamingQuery:
+def start_monthly_revenue(orders: DataFrame, table: ChangeTable, checkpoint: str, trigger=None) -> StreamingQuery:
     """Keep ``table`` (tenant_id, month, revenue, orders, aov) current as orders arrive."""
-    return _start(monthly_revenue_updates(orders), table.upsert, checkpoint, "update", trigger or {"availableNow": True})
+    return _start(monthly_revenue_updates(orders), table, checkpoint, trigger)
 
 
-def start_sku_revenue(lines: DataFrame, table: SnapshotTable, checkpoint: str, trigger=None) -> StreamingQuery:
+def start_sku_revenue(lines: DataFrame, table: ChangeTable, checkpoint: str, trigger=None) -> StreamingQuery:
     """Keep ``table`` (tenant_id, sku, lines, units, revenue) current as lines arrive."""
-    return _start(sku_revenue_updates(lines), table.upsert, checkpoint, "update", trigger or {"availableNow": True})
-
-
-def start_new_customers(orders: DataFrame, table: SnapshotTable, checkpoint: str, trigger=None) -> StreamingQuery:
-    """Keep ``table`` (tenant_id, month, new_customers) current as orders arrive."""
+    return _start(sku_revenue_updates(lines), table, checkpoint, trigger)
 
-    def sink(changes: DataFrame, batch_id: int) -> None:
-        table.add(changes, "new_customers", batch_id)
 
-    return _start(first_order_changes(orders), sink, checkpoint, "append", trigger or {"availableNow": True})
+def start_new_customers(orders: DataFrame, table: ChangeTable, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Keep ``table`` (tenant_id, user_id, first_order) current; :func:`new_customers` counts its months."""
+    return _start(first_order_updates(orders), table, checkpoint, trigger)

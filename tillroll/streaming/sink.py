@@ -1,17 +1,15 @@
-"""A small result table maintained by a streaming query.
-
-Each micro-batch writes a complete new snapshot of the table into its own folder,
-``<path>/batch=<id>``, derived from the latest complete snapshot of an earlier batch.
-A replayed batch (after a failure between the write and the query's commit) rewrites the
-same folder from the same predecessor, so the table is exactly-once without a
-transactional table format. A snapshot counts once its ``_COMMITTED`` marker exists,
-written after the data (independent of the cluster's ``_SUCCESS`` marker setting);
-readers take the newest committed folder. The folders are listed through Hadoop's file system API, so any cluster file
-system (HDFS, object stores) works.
-
-The whole table is rewritten per micro-batch, which suits report-sized results (per
-channel, per tenant and month). For very large keyed results a transactional table
-format with MERGE support is the better sink.
+"""A keyed result table maintained by a streaming query.
+
+Each micro-batch writes only the rows that it changed, into its own folder
+``<path>/batch=<id>``; readers take the newest row of every key. After some batches the
+current rows are written out whole as ``<path>/full=<id>``, so a reader never opens more
+than a few folders.
+
+A replayed batch (after a failure between the write and the query's commit) writes the same
+rows to the same folder, so nothing is lost or counted twice, without a transactional table
+format. A folder counts once its ``_COMMITTED`` marker exists, written after the data
+(independent of the cluster's ``_SUCCESS`` marker setting). Folders are listed through
+Hadoop's file system API, so any cluster file system (HDFS, object stores) works.
 """
 
 from __future__ import annotations
@@ -19,80 +17,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-PREFIX = "batch="
 MARKER = "_COMMITTED"
+BATCH, FULL = "batch=", "full="
+
 
+class ChangeTable:
+    """Keyed table stored as the changes of each micro-batch since the last full copy.
 
-class SnapshotTable:
-    """Keyed result table kept as one complete snapshot per micro-batch."""
+    Folders that a full copy has replaced are deleted one full copy later, if this object
+    wrote them; those of earlier runs stay and are no longer read.
+    """
 
-    def __init__(self, path: str, keys: list[str], retain: int = 2):
+    def __init__(self, path: str, keys: list[str], full_after: int = 20):
         self.path = path.rstrip("/")
         self.keys = list(keys)
-        self.retain = retain
-        self._written: list[int] = []
-
-    def _fs(self, spark: SparkSession):
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _complete_ids(self, spark: SparkSession) -> list[int]:
-        root, fs = self._fs(spark)
-        if not fs.exists(root):
-            return []
-        jvm = spark.sparkContext._jvm
-        ids = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(PREFIX):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)):
-                    ids.append(int(name[len(PREFIX):]))
-        return sorted(ids)
-
-    def _version_path(self, batch_id: int) -> str:
-        return f"{self.path}/{PREFIX}{batch_id}"
-
-    def read(self, spark: SparkSession, below: int | None = None) -> DataFrame | None:
-        """The newest complete snapshot (older than batch ``below`` when given)."""
-        ids = [i for i in self._complete_ids(spark) if below is None or i < below]
-        if not ids:
-            return None
-        return spark.read.parquet(self._version_path(ids[-1]))
-
-    def _publish(self, df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        path = self._version_path(batch_id)
-        df.write.mode("overwrite").parquet(path)
-        _, fs = self._fs(spark)
-        fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, MARKER), True).close()
-        self._written.append(batch_id)
-        self._prune(df.sparkSession)
-
-    def _prune(self, spark: SparkSession) -> None:
-        """Delete older snapshots written by this table object, keeping ``retain``."""
-        root, fs = self._fs(spark)
-        jvm = spark.sparkContext._jvm
-        while len(self._written) > self.retain:
-            old = self._written.pop(0)
-            fs.delete(jvm.org.apache.hadoop.fs.Path(self._version_path(old)), True)
+        self.full_after = full_after
+        self._written: list[str] = []
+        self._replaced: list[str] = []
+
+    def _hadoop(self, spark: SparkSession, name: str = ""):
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _current(self, spark: SparkSession) -> list[str]:
+        """Committed folders that make up the table: the last full copy and later batches."""
+        root, fs = self._hadoop(spark)
+        names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+        ids = {kind: sorted(int(n[len(kind):]) for n in names if n.startswith(kind)) for kind in (BATCH, FULL)}
+        done = lambda name: fs.exists(self._hadoop(spark, f"{name}/{MARKER}")[0])
+        full = next((i for i in reversed(ids[FULL]) if done(f"{FULL}{i}")), None)
+        later = [f"{BATCH}{i}" for i in ids[BATCH] if (full is None or i > full) and done(f"{BATCH}{i}")]
+        return later if full is None else [f"{FULL}{full}", *later]
+
+    def _latest(self, spark: SparkSession, names: list[str]) -> DataFrame:
+        rows = spark.read.parquet(*[f"{self.path}/{name}" for name in names])
+        if len(names) == 1:
+            return rows
+        values = [c for c in rows.columns if c not in self.keys]
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_batch").alias("_row"))
+        return newest.select(*self.keys, "_row.*")
+
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        """The newest row of every key; None before the first batch."""
+        names = self._current(spark)
+        return self._latest(spark, names).drop("_batch") if names else None
+
+    def _publish(self, rows: DataFrame, name: str) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.path}/{name}")
+        marker, fs = self._hadoop(rows.sparkSession, f"{name}/{MARKER}")
+        fs.create(marker, True).close()
+        self._written.append(name)
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
-        """Replace the rows whose keys appear in ``updates`` and add the new ones."""
+        """Replace the rows whose keys appear in ``updates`` (one row each) and add the new ones."""
         spark = updates.sparkSession
-        prev = self.read(spark, below=batch_id)
-        merged = updates if prev is None else prev.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(updates)
-        self._publish(merged, batch_id)
-
-    def add(self, deltas: DataFrame, value: str, batch_id: int) -> None:
-        """Add signed ``value`` deltas per key; keys whose total reaches 0 are removed."""
-        spark = deltas.sparkSession
-        d = deltas.groupBy(*self.keys).agg(F.sum(value).alias("_d"))
-        prev = self.read(spark, below=batch_id)
-        if prev is None:
-            merged = d.select(*self.keys, F.col("_d").alias(value))
-        else:
-            merged = prev.join(d, self.keys, "full").select(
-                *self.keys, (F.coalesce(F.col(value), F.lit(0)) + F.coalesce(F.col("_d"), F.lit(0))).alias(value)
-            )
-        self._publish(merged.filter(F.col(value) != 0), batch_id)
+        self._publish(updates.withColumn("_batch", F.lit(batch_id).cast("bigint")), f"{BATCH}{batch_id}")
+        names = self._current(spark)
+        if len(names) > self.full_after:
+            self._publish(self._latest(spark, names), f"{FULL}{batch_id}")
+            for name in self._replaced:
+                folder, fs = self._hadoop(spark, name)
+                fs.delete(folder, True)
+            self._replaced, self._written = self._written[:-1], self._written[-1:]
