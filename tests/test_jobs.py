@@ -65,7 +65,6 @@ def test_shuffle_join_fallbacks_give_the_same_answers(spark, monkeypatch):
     names = ["segment_overview_by_tenant", "association_rules_by_tenant", "top_products_by_tenant"]
     before = {n: sorted(tuple(r) for r in getattr(jobs, n)(spark, sf_dir("0.001")).collect()) for n in names}
     monkeypatch.setattr(staging, "MAX_BROADCAST_BYTES", -1)
-    monkeypatch.setattr(staging, "MAX_BROADCAST_ROWS", 0)
     for n in names:
         assert sorted(tuple(r) for r in getattr(jobs, n)(spark, sf_dir("0.001")).collect()) == before[n]
     from tillroll.functions.scope import Scope

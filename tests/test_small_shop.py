@@ -8,7 +8,7 @@ import pytest
 
 from tests.shop import AS_OF, lines_df, orders_df
 from tillroll.functions.scope import Scope
-from tillroll.operators import customers, finance, marketing, products
+from tillroll.operators import baskets, customers, finance, marketing, products, profiling
 
 SCOPE = Scope(tenant_id=1, as_of=AS_OF)
 
@@ -102,3 +102,54 @@ def test_empty_period_keeps_schema(shop):
         ("High Value", 0, 0.0), ("Mid Value", 0, 0.0), ("Low Value", 0, 0.0)
     ]
     assert customers.segment_counts(o, empty).count() == 0
+
+
+def test_segments_by_channel_and_product(shop):
+    o, li = shop
+    by_channel = _rows(customers.segment_channel_revenue(o, SCOPE), "segment", "channel", "orders", "revenue")
+    assert by_channel == [("High Value", 1, 4, 650), ("High Value", 2, 1, 50), ("Low Value", 2, 1, 100), ("Mid Value", 3, 1, 40)]
+    top = _rows(customers.segment_top_products(o, li, SCOPE), "segment", "sku", "revenue")
+    assert top == [("High Value", "A", 460), ("High Value", "B", 210), ("Low Value", "C", 100)]
+
+
+def test_table_profiles(shop):
+    o, li = shop
+    assert [tuple(r) for r in profiling.order_line_orphans(o, li).collect()] == [(1, 1, 1, 500)]
+    names = _rows(products.sku_names(li, SCOPE), "sku", "product_name", "name_count")
+    assert names == [("A", "Anvil", 2), ("B", "Bolt", 1), ("C", "Clamp", 1), ("D", "Drill bit", 1)]
+    card = _rows(profiling.tenant_scorecard(o), "tenant_id", "orders", "orders_with_total", "revenue", "customers", "guest_orders", "aov")
+    assert card == [(1, 9, 8, 900, 5, 1, 112.5), (2, 1, 1, 999, 1, 0, 999.0)]
+
+
+def test_new_returning_and_guest_revenue(shop):
+    o, _ = shop
+    want = [("2024-06", 50, 0, 0), ("2025-01", 300, 0, 0), ("2025-02", 0, 150, 0), ("2025-04", 40, 200, 60)]
+    columns = ("month", "new_revenue", "returning_revenue", "guest_revenue")
+    assert _rows(finance.new_vs_returning_revenue(o, SCOPE), *columns) == want
+    every = finance.new_vs_returning_revenue(o, Scope(as_of=AS_OF), per_tenant=True)
+    assert _rows(every.where("tenant_id = 1"), *columns) == want
+    assert _rows(every.where("tenant_id = 2"), *columns) == [("2025-04", 999, 0, 0)]
+
+
+def test_financial_overview(spark, shop):
+    o, _ = shop
+    cost = spark.sql("select '2025-01' as month, cast(100 as decimal(18,2)) as marketing_cost")
+    rows = {r.month: r for r in finance.financial_overview(o, SCOPE, ad_spend=None, marketing_cost=cost).collect()}
+    jan = rows["2025-01"]
+    assert (jan.revenue, jan.orders, jan.users, jan.new_customers, jan.cost, jan.cac, jan.roi_pct) == (300, 2, 2, 2, 100, 50.0, 200.0)
+    assert {round(r.cagr_pct, 2) for r in rows.values()} == {758.58}
+
+
+def test_bundles(shop):
+    o, li = shop
+    rows = baskets.bundle_overview(o, li, SCOPE).collect()
+    assert sorted((r["items"], round(r.support * 6)) for r in rows if r.kind == "itemset") == [
+        (["A"], 4), (["A", "B"], 2), (["B"], 2), (["C"], 1), (["D"], 1)
+    ]
+    rules = [(r.antecedents, r.consequents, r.confidence, r.lift) for r in rows if r.kind == "rule"]
+    assert sorted(rules) == [(["A"], ["B"], 0.5, 1.5), (["B"], ["A"], 1.0, 1.5)]
+    flat = _rows(baskets.flat_bundles(li, SCOPE), "items", "item_names")
+    assert flat == [
+        (["A", "B"], ["Anvil", "Bolt"]), (["A", "nosku-1"], ["Anvil", "Gift wrap"]),
+        (["B", "A"], ["Bolt", "Anvil"]), (["nosku-1", "A"], ["Gift wrap", "Anvil"]),
+    ]

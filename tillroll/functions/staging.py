@@ -19,12 +19,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A per-group side table is broadcast to every task only when it is provably small:
-# either the optimizer's size estimate is at most MAX_BROADCAST_BYTES, or a row count
-# finds at most MAX_BROADCAST_ROWS rows. Otherwise the join is an ordinary shuffle
-# join, which adaptive execution can still split when one key is hot.
+#: Stored size up to which a per-group side table is broadcast to every task.
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-MAX_BROADCAST_ROWS = 200_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -92,16 +88,15 @@ def estimated_bytes(df: DataFrame) -> int:
         return 1 << 62
 
 
-def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
-    """Whether ``df`` is small enough to broadcast: by estimate, else by a row count."""
-    max_rows = MAX_BROADCAST_ROWS if max_rows is None else max_rows
-    if estimated_bytes(df) <= MAX_BROADCAST_BYTES:
-        return True
-    return df.limit(max_rows + 1).count() <= max_rows
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join a per-group side table, broadcasting it only when it is known to be small.
 
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int | None = None) -> DataFrame:
-    """Join a per-group side table, broadcasting it only when it is provably small."""
-    if is_small(small, max_rows):
-        return big.join(F.broadcast(small), on, how)
+    A side table whose size the optimizer can only guess is staged first, which tells its
+    real size and computes it once. A large one is joined by shuffle, which adaptive
+    execution can still split when one key is hot.
+    """
+    if estimated_bytes(small) > MAX_BROADCAST_BYTES:
+        small = stage(small)
+    if estimated_bytes(small) <= MAX_BROADCAST_BYTES:
+        small = F.broadcast(small)
     return big.join(small, on, how)
