@@ -62,7 +62,10 @@ def streaming_monthly_revenue(spark: SparkSession, data_dir: str, table=None, st
 
 
 def streaming_new_customers(spark: SparkSession, data_dir: str, table=None, state=None) -> DataFrame:
-    """New customers per tenant and month of first order, maintained from the order feed."""
+    """New customers per tenant and month of first order, maintained from the order feed.
+
+    ``table`` keeps the first order of each customer; the result counts them by month.
+    """
     table, state = _folders(spark, "new_customers", table, state)
     t = ChangeTable(table, ["tenant_id", "user_id"])
     q = reports.start_new_customers(reports.order_feed(spark, data_dir), t, state)
