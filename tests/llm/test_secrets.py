@@ -41,6 +41,16 @@ def test_credentials_are_judged_by_guess_cost():
     assert guess_bits("") == 0
 
 
+def test_keywords_inside_identifiers_are_credential_contexts():
+    value = "wJa1rXUt/nFEMI+K7MD.NGbPx2RfiCYzEX9mpKEy"
+    for name in ("AWS_SECRET_ACCESS_KEY", "DB_PASSWORD_2", "dbPassword", "my-private-key-prod", "githubTokenValue"):
+        for text in (f"export {name}=@{value}", f'{{"{name}": "@{value}"}}', f"x={name}=@{value}"):
+            at = text.index("@")
+            assert ("credential", at, at + 41) in find_secrets(text), text
+    assert [s[0] for s in find_secrets("DB_PASSWORD=P@ss9$vKq2!xZm8#Lw")] == ["credential"]
+    assert find_secrets("token" * 40_000) == []
+
+
 def test_scan_covers_every_row(spark):
     got = {r.doc_id: [tuple(s) for s in r.secrets] for r in scan_secrets(documents(spark, TEXTS)).collect()}
     assert got == {i: find_secrets(t) for i, t in enumerate(TEXTS)}

@@ -25,10 +25,10 @@ _ASSIGN = re.compile(
 _ASSIGN_WORDS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-#: Further credential contexts; their values are judged by guess cost.
+#: Further credential contexts: an identifier that holds a keyword. Their values are judged by guess cost.
 _CONTEXT = re.compile(
-    r"""\b(?:password|passwd|passphrase|passcode|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credentials?)\b"""
-    r"""["']?(?:\x20*(?::=|=>|[:=])\x20*|\x20+is:?\x20+)["'`]?([^\s"'`<>,;]{8,256})""",
+    r"""(?<![A-Za-z0-9_-])(?=[A-Za-z0-9_-]*?(?:passw|passphrase|passcode|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credential))"""
+    r"""[A-Za-z0-9_-]++["']?(?:\x20*(?::=|=>|[:=])\x20*|\x20+is:?\x20+)["'`]?([^\s"'`<>,;]{8,256})""",
     re.I | re.A,
 )
 _CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "key", "credential")
