@@ -1,3 +1,4 @@
+import random
 import re
 
 from tests.llm.corpus import DOCS, ODD_TEXTS, documents
@@ -51,6 +52,16 @@ def test_keywords_inside_identifiers_are_credential_contexts():
     assert find_secrets("token" * 40_000) == []
 
 
+def test_credentials_are_marked_to_their_end():
+    r = random.Random(3)
+    key = "".join(r.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/", k=1600))
+    assert find_secrets(f"private_key={key} end") == [("credential", 12, 1612)]
+    assert find_secrets("password=Summer2024$xQ9!vK.") == [("assign", 0, 19), ("credential", 9, 27)]
+    assert find_secrets("pwd = 'tR9$vKq2,x;Zm8#\"Lw' end") == [("credential", 7, 25)]
+    assert find_secrets("pwd: " + "z" * 300 + key[:60]) == [("credential", 5, 365)]
+    assert find_secrets("pwd: " + "xy" * 50_000) == []
+
+
 def test_scan_covers_every_row(spark):
     got = {r.doc_id: [tuple(s) for s in r.secrets] for r in scan_secrets(documents(spark, TEXTS)).collect()}
     assert got == {i: find_secrets(t) for i, t in enumerate(TEXTS)}

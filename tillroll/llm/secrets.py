@@ -28,13 +28,16 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 #: Further credential contexts: an identifier that holds a keyword. Their values are judged by guess cost.
 _CONTEXT = re.compile(
     r"""(?<![A-Za-z0-9_-])(?=[A-Za-z0-9_-]*?(?:passw|passphrase|passcode|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credential))"""
-    r"""[A-Za-z0-9_-]++["']?(?:\x20*(?::=|=>|[:=])\x20*|\x20+is:?\x20+)["'`]?([^\s"'`<>,;]{8,256})""",
+    r"""[A-Za-z0-9_-]++["']?(?:\x20*(?::=|=>|[:=])\x20*|\x20+is:?\x20+)"""
+    r"""(?:(?P<quote>["'`])(?P<quoted>(?:(?!(?P=quote))\S){8,}+)(?P=quote)|["'`]?(?P<plain>[^\s"'`<>,;]{8,}+))""",
     re.I | re.A,
 )
 _CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "key", "credential")
 
 #: Bits from which a value counts as a real secret: about what a throttled attack can't try.
 MIN_BITS = 36.0
+#: Characters whose guess cost is computed at once; longer values are judged in overlapping windows.
+WINDOW = 256
 
 #: Words often used in passwords and placeholders, most common first.
 COMMON_WORDS = """
@@ -91,6 +94,13 @@ def guess_bits(value: str) -> float:
     return best[n]
 
 
+def hard_to_guess(value: str, min_bits: float = MIN_BITS) -> bool:
+    """Whether ``value``, or any window of a long one, costs at least ``min_bits`` to guess."""
+    step = WINDOW // 2
+    windows = dict.fromkeys(value[i : i + WINDOW] for i in range(0, max(len(value) - step, 1), step))  # each text once
+    return any(guess_bits(w) >= min_bits for w in windows)
+
+
 def find_secrets(text: str | None, min_bits: float = MIN_BITS) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret by start, then kind; offsets count code points."""
     if not text:
@@ -106,8 +116,8 @@ def find_secrets(text: str | None, min_bits: float = MIN_BITS) -> list[tuple[str
         for _, start, end in found:
             taken[start:end] = b"\1" * (end - start)
         for m in _CONTEXT.finditer(text):
-            start, end = m.span(1)
-            if 1 not in taken[start:end] and guess_bits(text[start:end]) >= min_bits:
+            start, end = m.span("quoted" if m["quoted"] else "plain")
+            if 0 in taken[start:end] and hard_to_guess(text[start:end], min_bits):
                 found.append(("credential", start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
@@ -128,7 +138,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """Secrets of every document.
 
     NULL and empty texts have none. Pattern matches are always kept; a credential value is
-    added when no pattern match covers part of it and its guess cost is at least ``min_bits``.
+    added whole when it reaches beyond the pattern matches and its guess cost is at least ``min_bits``.
 
     :returns: ``doc_id`` and ``secrets``, an array of ``kind``, ``start``, ``end`` (code points,
         end exclusive) ordered by start, then kind
