@@ -40,6 +40,19 @@ def test_recall_against_brute_force(spark, monkeypatch, block):
     assert hits / (5 * len(want)) >= 0.9
 
 
+@pytest.mark.parametrize("noise", [0.01, 0.001])
+def test_recall_among_near_copies(spark, noise):
+    r = np.random.default_rng(3)
+    vectors = r.normal(size=(8000, 64))
+    vectors[::4] = vectors[0] + noise * r.normal(size=(2000, 64))  # one dense group, with all the queries
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
+    got = found(nearest_neighbours(spark.createDataFrame(rows, VECTORS), F.col("vec_id") % 20 == 0))
+    want = brute(rows, 5)
+    hits = sum(len({i for i, _ in want[q]} & {i for i, _ in got[q]}) for q in want)
+    print(f"recall {noise}: {hits / (5 * len(want))}")
+    assert hits / (5 * len(want)) >= 0.9
+
+
 def test_small_tables_copies_and_ties_are_exact(spark):
     r = np.random.default_rng(2)
     base = r.normal(size=(12, 3))
