@@ -48,3 +48,13 @@ def test_models_learn_the_style_of_ruled_urls(spark):
     got = {x.page_id: x.verdict for x in judge_urls(pages(spark, urls), RULES).collect()}
     right = sum(got[i] == ("allow" if i < 650 else "block") for i in range(600, 700))
     assert right >= 95
+
+
+def test_models_read_every_script(spark):
+    r = random.Random(5)
+    good = lambda: "/".join(r.choices(["сад", "история", "музей", "письма"], k=3))
+    bad = lambda: "/".join(r.choices(["казино", "ставки", "займы", "выигрыш"], k=3))
+    urls = [f"http://a{i % 7}.org/{good()}" for i in range(300)] + [f"http://a{i % 7}.com/de/{bad()}" for i in range(300)]
+    urls += [f"http://c.net/{good()}" for _ in range(50)] + [f"http://c.net/{bad()}" for _ in range(50)]
+    got = {x.page_id: x.verdict for x in judge_urls(pages(spark, urls), RULES).collect()}
+    assert sum(got[i] == ("allow" if i < 650 else "block") for i in range(600, 700)) >= 95

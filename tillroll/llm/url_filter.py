@@ -2,39 +2,31 @@
 
 Rules name a host with its subdomains and the beginning of the path. Where no rule fits, two
 character models decide: one of accepted and one of rejected URLs, both learned from the URLs
-that the rules decide. A model predicts each character from the characters before it, up to
-``ORDER`` of them; shorter contexts back up longer ones as far as those have seen little
-(Witten-Bell smoothing). The score is the difference of both log-likelihoods by character,
-and the threshold is the one that separates held-out URLs best.
-
-Characters fall into a small alphabet, so a model never has more than
-``len(ALPHABET) ** (ORDER + 1)`` counts (about 2 million), whatever the input. Every URL is counted.
+that the rules decide. A model predicts each character of host and path from the characters
+before it, up to ``ORDER`` of them; shorter contexts back up longer ones as far as those have
+seen little (Witten-Bell smoothing). The score is the difference of both log-likelihoods by
+character.
+
+Contexts hold the characters as they are, in any script. Their counts are a table that grows
+with the input and is joined to the URLs for scoring. The threshold is the score that separates
+held-out URLs best under models without them; the final models count every URL.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.staging import stage
 
-ORDER = 3
-#: Start and end of a URL, letters, digits as one, and punctuation; "*" is every other character.
-ALPHABET = "^abcdefghijklmnopqrstuvwxyz0./-_%+=~,:*"
+ORDER = 5
+#: What stands before and after a URL in its contexts.
+START, END = "\x02", "\x03"
 #: One URL in so many is kept back to set the threshold.
 HELD_OUT = 5
-_CLASSES = len(ALPHABET)
-_CODE = np.full(256, ALPHABET.index("*"), np.int64)
-for _c in range(256):
-    if (_char := chr(_c).lower()) in ALPHABET[1:]:
-        _CODE[_c] = ALPHABET.index(_char)
-    elif _char.isdigit() and _c < 128:
-        _CODE[_c] = ALPHABET.index("0")
+#: Columns of counts: accepted and rejected URLs without those held out, and all of them.
+COUNTS = ("accepted_part", "rejected_part", "accepted_all", "rejected_all")
 
 Rule = tuple[str, str, str]  #: verdict ("allow" or "block"), host, beginning of the path
 
@@ -67,76 +59,78 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def _cells(text: str) -> np.ndarray:
-    """Number of (context, character) for every character of a URL and its end."""
-    raw = np.frombuffer(text.encode("utf-8"), np.uint8)
-    codes = np.concatenate((np.zeros(ORDER, np.int64), _CODE[raw], [0]))
-    cells = codes[: len(codes) - ORDER]
-    for i in range(1, ORDER + 1):
-        cells = cells * _CLASSES + codes[i : len(codes) - ORDER + i]
-    return cells
-
-
-def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        for accepted, urls in pdf.groupby("accepted").url:
-            cells, n = np.unique(np.concatenate([_cells(u) for u in urls]), return_counts=True)
-            yield pd.DataFrame({"accepted": accepted, "cell": cells, "n": n})
-
-
-def _log_chances(counts: np.ndarray) -> np.ndarray:
-    """Smoothed log-probabilities of a character after each full context."""
-    chances = np.full(_CLASSES, 1 / _CLASSES)
-    for order in range(ORDER + 1):
-        seen = counts.reshape(-1, *[_CLASSES] * (order + 1)).sum(axis=0)
-        kinds = np.maximum((seen > 0).sum(axis=-1, keepdims=True), 1)
-        chances = (seen + kinds * chances) / (seen.sum(axis=-1, keepdims=True) + kinds)
-    return np.log(chances).reshape(-1)
-
-
-@dataclass
-class UrlModel:
-    """Log-likelihood ratio of each (context, character), and the score from which a URL is accepted."""
-
-    ratio: np.ndarray
-    threshold: float
-
-    def score(self, text: str) -> float:
-        return float(self.ratio[_cells(text)].mean()) if text else 0.0
+def _grams(url: Column) -> Column:
+    """Every character of a URL and its end, each with the ``ORDER`` characters before it."""
+    text = F.concat(F.lit(START * ORDER), url, F.lit(END))
+    return F.transform(F.sequence(F.lit(1), F.length(url) + 1), lambda i: F.substring(text, i, F.lit(ORDER + 1)))
 
 
-def score_column(text: Column, model: UrlModel) -> Column:
-    """Length-normalised log-likelihood difference of accepted and rejected URLs; 0 for an empty text."""
+def _log_ratios(counts: DataFrame) -> DataFrame:
+    """Log-likelihood ratio of the last character of every ``gram`` after the others.
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([model.score(t or "") for t in texts], dtype="float64")
-
-    return score(text)
-
-
-def train_url_model(urls: DataFrame) -> UrlModel:
-    """Learn from ``url`` (host and path) and ``accepted``; without both classes every URL is accepted."""
-    rows = urls.where("url <> '' and accepted is not null").select("url", "accepted")
+    :param counts: a row for each gram, with ``COUNTS``
+    :returns: ``gram``, ``part`` (of models without held-out URLs) and ``whole``
+    """
+    levels = [counts]  # from the full context to none
+    for order in range(ORDER, 0, -1):
+        shorter = levels[-1].groupBy(F.substring("gram", 2, order).alias("gram"))
+        levels.append(stage(shorter.agg(*[F.sum(c).alias(c) for c in COUNTS])))
+    characters = max(levels[-1].count(), 1)
+    chances = None
+    for order, level in enumerate(reversed(levels)):
+        context = Window.partitionBy(F.substring("gram", 1, order))
+        seen = level.select(
+            "gram", F.substring("gram", 2, order).alias("shorter"), *COUNTS,
+            *[F.sum(c).over(context).alias(f"n_{c}") for c in COUNTS],
+            *[F.greatest(F.sum((F.col(c) > 0).cast("long")).over(context), F.lit(1)).alias(f"kinds_{c}") for c in COUNTS],
+        )
+        if chances is None:
+            seen = seen.select("*", *[F.lit(1 / characters).alias(f"p_{c}") for c in COUNTS])
+        else:
+            seen = seen.join(chances.withColumnRenamed("gram", "shorter"), "shorter")
+        chances = seen.select("gram", *[
+            ((F.col(c) + F.col(f"kinds_{c}") * F.col(f"p_{c}")) / (F.col(f"n_{c}") + F.col(f"kinds_{c}"))).alias(f"p_{c}")
+            for c in COUNTS
+        ])
+    ratio = lambda models: F.log(F.col(f"p_accepted_{models}") / F.col(f"p_rejected_{models}"))
+    return chances.select("gram", ratio("part").alias("part"), ratio("all").alias("whole"))
+
+
+def score_urls(urls: DataFrame) -> tuple[DataFrame, float]:
+    """Scores of the URLs that no rule decides, and the score from which a URL is accepted.
+
+    :param urls: ``url`` and ``accepted`` (NULL where no rule decides)
+    :returns: ``url`` and ``score``, the length-normalised log-likelihood difference; no rows
+        and a threshold that accepts every URL unless rules both accept and reject some
+    """
     held = F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0
-    counts = np.zeros((2, _CLASSES ** (ORDER + 1)), np.float32)
-    found = rows.where(~held).mapInPandas(_count, "accepted boolean, cell int, n long").groupBy("accepted", "cell").agg(F.sum("n").alias("n"))
-    for batch in found.toArrow().to_batches():
-        counts[batch["accepted"].to_numpy(zero_copy_only=False).astype(int), batch["cell"]] = batch["n"]
-    if not counts.any(axis=1).all():
-        return UrlModel(np.zeros(counts.shape[1], np.float32), -np.inf)
-    model = UrlModel((_log_chances(counts[1]) - _log_chances(counts[0])).astype(np.float32), 0.0)
-    model.threshold = _threshold(rows.where(held), model)
-    return model
+    known = stage(
+        urls.where("url <> ''").groupBy("url", "accepted").agg(F.count("*").alias("n"))
+        .select(F.monotonically_increasing_id().alias("id"), "url", "accepted", "n", held.alias("held"))
+    )
+    if known.where("accepted is not null and not held").select("accepted").distinct().count() < 2:
+        return known.select("url", F.lit(0.0).alias("score")).limit(0), float("-inf")
+    grams = known.select("id", "accepted", "n", "held", F.explode(_grams(F.col("url"))).alias("gram"))
+    count = lambda condition, name: F.sum(F.when(F.expr(condition), F.col("n")).otherwise(0)).alias(name)
+    ratios = _log_ratios(stage(grams.groupBy("gram").agg(
+        count("accepted and not held", "accepted_part"), count("not accepted and not held", "rejected_part"),
+        count("accepted", "accepted_all"), count("not accepted", "rejected_all"),
+    )))
+    judged = grams.where("accepted is null or held").select("id", "gram", F.col("accepted").isNull().alias("open"))
+    scores = stage(
+        judged.join(ratios, "gram").groupBy("id").agg(F.avg(F.when(F.col("open"), F.col("whole")).otherwise(F.col("part"))).alias("score"))
+        .join(known, "id").select("url", "accepted", "n", "score")
+    )
+    return scores.where("accepted is null").select("url", "score"), _threshold(scores.where("accepted is not null"))
 
 
-def _threshold(rows: DataFrame, model: UrlModel, bins: int = 400, widest: float = 4.0) -> float:
+def _threshold(rows: DataFrame, bins: int = 400, widest: float = 4.0) -> float:
     """Score that separates accepted from rejected rows best, both classes counting alike."""
-    score = F.greatest(F.lit(-widest), F.least(F.lit(widest), score_column(F.col("url"), model)))
+    score = F.greatest(F.lit(-widest), F.least(F.lit(widest), F.col("score")))
     place = F.floor((score + widest) * (bins / 2 / widest)).cast("int")
     counts = np.zeros((2, bins + 1))
-    for r in rows.select("accepted", place.alias("bin")).groupBy("accepted", "bin").count().collect():
-        counts[int(r.accepted), r.bin] += r["count"]
+    for r in rows.select("accepted", "n", place.alias("bin")).groupBy("accepted", "bin").agg(F.sum("n").alias("n")).collect():
+        counts[int(r.accepted), r.bin] += r.n
     if not counts.any(axis=1).all():
         return 0.0
     below = np.concatenate((np.zeros((2, 1)), np.cumsum(counts, axis=1) / counts.sum(axis=1, keepdims=True)), axis=1)
@@ -148,21 +142,18 @@ def _threshold(rows: DataFrame, model: UrlModel, bins: int = 400, widest: float
 def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """Verdict for every URL: that of the longest fitting rule, else that of the character models.
 
-    A NULL URL or one without ``://`` has no host and path; nothing speaks against it, so it is
-    accepted unless the threshold is above 0.
+    The models read host and path. A URL without ``://`` has neither and scores 0;
+    nothing speaks against it, so it is accepted unless the threshold is above 0.
 
     :returns: ``page_id``, ``host``, ``path``, ``rule`` (host and path, else NULL), ``verdict``
         (``allow`` or ``block``), ``score`` (NULL where a rule decides)
     """
     url = F.col(url_col)
-    parts = pages.select(F.col(id_col).alias("page_id"), url_host(url).alias("host"), url_path(url).alias("path"))
+    parts = pages.select(F.col(id_col).alias("page_id"), F.concat(url_host(url), url_path(url)).alias("url"), url_host(url).alias("host"), url_path(url).alias("path"))
     ruled = stage(parts.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules)))
-    whole = F.concat("host", "path")
-    model = train_url_model(ruled.select(whole.alias("url"), (F.col("found.verdict") == "allow").alias("accepted")))
-    open_url = F.when(F.col("found").isNull(), whole)
-    scored = ruled.withColumn("score", score_column(open_url, model))
+    scores, threshold = score_urls(ruled.select("url", (F.col("found.verdict") == "allow").alias("accepted")))
+    scored = ruled.join(scores, "url", "left").withColumn("score", F.when(F.col("found").isNull(), F.coalesce("score", F.lit(0.0))))
     return scored.select(
         "page_id", "host", "path", "found.rule",
-        F.coalesce("found.verdict", F.when(F.col("score") >= model.threshold, "allow").otherwise("block")).alias("verdict"),
-        F.when(F.col("found").isNull(), F.col("score")).alias("score"),
+        F.coalesce("found.verdict", F.when(F.col("score") >= threshold, "allow").otherwise("block")).alias("verdict"), "score",
     )
