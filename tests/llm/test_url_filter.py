@@ -58,3 +58,14 @@ def test_models_read_every_script(spark):
     urls += [f"http://c.net/{good()}" for _ in range(50)] + [f"http://c.net/{bad()}" for _ in range(50)]
     got = {x.page_id: x.verdict for x in judge_urls(pages(spark, urls), RULES).collect()}
     assert sum(got[i] == ("allow" if i < 650 else "block") for i in range(600, 700)) >= 95
+
+
+def test_models_read_queries_and_urls_without_scheme(spark):
+    r = random.Random(6)
+    good = lambda: "index.php?show=" + "+".join(r.choices(["garden", "history", "museum", "letters"], k=3))
+    bad = lambda: "index.php?show=" + "+".join(r.choices(["cheap", "pills", "casino", "xxx"], k=3))
+    urls = [f"http://a{i % 7}.org/{good()}" for i in range(300)] + [f"http://a{i % 7}.com/de/{bad()}" for i in range(300)]
+    urls += [f"{s}c.net/{good()}" for s in ("http://", "") for _ in range(25)]
+    urls += [f"{s}c.net/{bad()}" for s in ("http://", "") for _ in range(25)]
+    got = {x.page_id: x.verdict for x in judge_urls(pages(spark, urls), RULES).collect()}
+    assert sum(got[i] == ("allow" if i < 650 else "block") for i in range(600, 700)) >= 95

@@ -2,7 +2,7 @@
 
 Rules name a host with its subdomains and the beginning of the path. Where no rule fits, two
 character models decide: one of accepted and one of rejected URLs, both learned from the URLs
-that the rules decide. A model predicts each character of host and path from the characters
+that the rules decide. A model predicts each character of the whole URL from the characters
 before it, up to ``ORDER`` of them; shorter contexts back up longer ones as far as those have
 seen little (Witten-Bell smoothing). The score is the difference of both log-likelihoods by
 character.
@@ -142,14 +142,14 @@ def _threshold(rows: DataFrame, bins: int = 400, widest: float = 4.0) -> float:
 def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """Verdict for every URL: that of the longest fitting rule, else that of the character models.
 
-    The models read host and path. A URL without ``://`` has neither and scores 0;
+    The models read the whole URL, with scheme, query and fragment. A NULL or empty URL scores 0;
     nothing speaks against it, so it is accepted unless the threshold is above 0.
 
     :returns: ``page_id``, ``host``, ``path``, ``rule`` (host and path, else NULL), ``verdict``
         (``allow`` or ``block``), ``score`` (NULL where a rule decides)
     """
     url = F.col(url_col)
-    parts = pages.select(F.col(id_col).alias("page_id"), F.concat(url_host(url), url_path(url)).alias("url"), url_host(url).alias("host"), url_path(url).alias("path"))
+    parts = pages.select(F.col(id_col).alias("page_id"), url.alias("url"), url_host(url).alias("host"), url_path(url).alias("path"))
     ruled = stage(parts.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules)))
     scores, threshold = score_urls(ruled.select("url", (F.col("found.verdict") == "allow").alias("accepted")))
     scored = ruled.join(scores, "url", "left").withColumn("score", F.when(F.col("found").isNull(), F.coalesce("score", F.lit(0.0))))
