@@ -66,3 +66,10 @@ def test_scan_covers_every_row(spark):
     got = {r.doc_id: [tuple(s) for s in r.secrets] for r in scan_secrets(documents(spark, TEXTS)).collect()}
     assert got == {i: find_secrets(t) for i, t in enumerate(TEXTS)}
     assert scan_secrets(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_words_of_the_documents_are_cheap(spark):
+    prose = ["The answer was incorrect, but patience helps."] * 6
+    texts = [*prose, "Your password is incorrect", "the secret is patience", "the secret is qxvjwkzpfm"]
+    got = {r.doc_id: [s.kind for s in r.secrets] for r in scan_secrets(documents(spark, texts)).collect()}
+    assert [got[i] for i in (6, 7, 8)] == [[], [], ["credential"]]

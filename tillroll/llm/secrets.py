@@ -4,7 +4,8 @@ Patterns find assignments, access keys and long hexadecimal strings. Beyond them
 in other credential contexts ("pwd is ...", "passphrase: ...") are kept when they would be
 expensive to guess. The guess cost of a value is the cheapest way to build it from pieces:
 known words, dates, repeated pieces, keyboard walks, and brute force for the rest. A
-dynamic programme over the positions of the value finds that minimum.
+dynamic programme over the positions of the value finds that minimum. Words cost more the
+fewer documents hold them; the documents themselves tell how many do.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.staging import stage
+
 KINDS = ("assign", "access", "hex", "credential")
 
 _ASSIGN = re.compile(
@@ -49,7 +52,10 @@ system server database mysql postgres oracle london paris january february march
 august september october november december monday friday sunday company office home house family
 """.split()
 _WORD_BITS = {w: math.log2(i + 2) for i, w in enumerate(COMMON_WORDS)}
-_LONGEST_WORD = max(map(len, COMMON_WORDS))
+#: Greatest number of words learned from documents, and their greatest length: at most 3 million letters.
+MOST_WORDS, _LONGEST_WORD = 1 << 17, 24
+#: Documents that hold a learned word at least; a rarer one may itself be a secret.
+LEAST_DOCUMENTS = 5
 _ROWS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz")
 _NEXT = {(a, b) for row in _ROWS for a, b in (*zip(row, row[1:]), *zip(row[1:], row))}
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
@@ -62,7 +68,35 @@ def _alphabet_bits(char: str) -> float:
     return math.log2(26) if char.isalpha() and char.isascii() else math.log2(33)
 
 
-def guess_bits(value: str) -> float:
+def rank_words(docs: DataFrame, text_col: str = "text") -> list[str]:
+    """Lower-case words by the number of documents that hold them, most first.
+
+    Where the list would exceed ``MOST_WORDS``, it ends before the first number of documents
+    whose words don't all fit.
+    """
+    found = F.array_distinct(F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(r"\p{L}+"), F.lit(0)))
+    counts = stage(
+        docs.select(F.explode(found).alias("word")).where(F.length("word").between(3, _LONGEST_WORD))
+        .groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_DOCUMENTS)
+    )
+    least, total = None, 0
+    for n, words in sorted(counts.groupBy("n").agg(F.count("*")).collect(), reverse=True):
+        total += words
+        if total > MOST_WORDS:
+            break
+        least = n
+    if least is None:
+        return []
+    return [r.word for r in sorted(counts.where(F.col("n") >= least).collect(), key=lambda r: (-r.n, r.word))]
+
+
+def word_bits(words: list[str]) -> dict[str, float]:
+    """Guess cost of ranked words and of those common in passwords, whichever is less."""
+    bits = {w: math.log2(i + 2) for i, w in enumerate(words)}
+    return bits | {w: min(b, bits.get(w, b)) for w, b in _WORD_BITS.items()}
+
+
+def guess_bits(value: str, words: dict[str, float] = _WORD_BITS) -> float:
     """Log2 of the guesses needed for ``value`` by its cheapest segmentation."""
     low, n = value.lower(), len(value)
     upper = [0]
@@ -76,7 +110,7 @@ def guess_bits(value: str) -> float:
     for i in range(n):
         best[i + 1] = min(best[i + 1], best[i] + _alphabet_bits(low[i]) + value[i].isupper())
         for j in range(i + 3, min(n, i + _LONGEST_WORD) + 1):
-            if (bits := _WORD_BITS.get(low[i:j])) is not None:
+            if (bits := words.get(low[i:j])) is not None:
                 offer(i, j, bits + min(upper[j] - upper[i], 2))
         if date := _DATE.match(low, i):
             offer(i, date.end(), math.log2(365 * 120))
@@ -94,14 +128,16 @@ def guess_bits(value: str) -> float:
     return best[n]
 
 
-def hard_to_guess(value: str, min_bits: float = MIN_BITS) -> bool:
+def hard_to_guess(value: str, min_bits: float = MIN_BITS, words: dict[str, float] = _WORD_BITS) -> bool:
     """Whether ``value``, or any window of a long one, costs at least ``min_bits`` to guess."""
     step = WINDOW // 2
     windows = dict.fromkeys(value[i : i + WINDOW] for i in range(0, max(len(value) - step, 1), step))  # each text once
-    return any(guess_bits(w) >= min_bits for w in windows)
+    return any(guess_bits(w, words) >= min_bits for w in windows)
 
 
-def find_secrets(text: str | None, min_bits: float = MIN_BITS) -> list[tuple[str, int, int]]:
+def find_secrets(
+    text: str | None, min_bits: float = MIN_BITS, words: dict[str, float] = _WORD_BITS
+) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret by start, then kind; offsets count code points."""
     if not text:
         return []
@@ -117,18 +153,19 @@ def find_secrets(text: str | None, min_bits: float = MIN_BITS) -> list[tuple[str
             taken[start:end] = b"\1" * (end - start)
         for m in _CONTEXT.finditer(text):
             start, end = m.span("quoted" if m["quoted"] else "plain")
-            if 0 in taken[start:end] and hard_to_guess(text[start:end], min_bits):
+            if 0 in taken[start:end] and hard_to_guess(text[start:end], min_bits, words):
                 found.append(("credential", start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def secrets_column(text: Column, min_bits: float = MIN_BITS) -> Column:
-    """Secrets of a text column as ``array<struct<kind, start, end>>``."""
+def secrets_column(text: Column, min_bits: float = MIN_BITS, words: list[str] | None = None) -> Column:
+    """Secrets of a text column as ``array<struct<kind, start, end>>``; ``words`` are ranked, most common first."""
 
     @F.pandas_udf("found array<struct<kind: string, start: long, end: long>>")
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bits = word_bits(words or [])
         for texts in batches:
-            spans = [[dict(zip(("kind", "start", "end"), s)) for s in find_secrets(t, min_bits)] for t in texts]
+            spans = [[dict(zip(("kind", "start", "end"), s)) for s in find_secrets(t, min_bits, bits)] for t in texts]
             yield pd.DataFrame({"found": spans})
 
     return scan(text)["found"]
@@ -143,4 +180,5 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     :returns: ``doc_id`` and ``secrets``, an array of ``kind``, ``start``, ``end`` (code points,
         end exclusive) ordered by start, then kind
     """
-    return docs.select(F.col(id_col).alias("doc_id"), secrets_column(F.col(text_col), min_bits).alias("secrets"))
+    words = rank_words(docs, text_col)
+    return docs.select(F.col(id_col).alias("doc_id"), secrets_column(F.col(text_col), min_bits, words).alias("secrets"))
