@@ -44,15 +44,20 @@ def _registry() -> list[str]:
     return _made.paths
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once and return a DataFrame that reads the stored copy."""
+def stage(df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Materialise ``df`` once and return a DataFrame that reads the stored copy.
+
+    ``partition_by`` names columns by which later steps select whole folders of it.
+    """
     root = checkpoint_dir(df.sparkSession)
     if root is None:
         return df.persist(StorageLevel.MEMORY_AND_DISK)
     path = f"{root.rstrip('/')}/tillroll-stage/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=list(partition_by) or None)
     _registry().append(path)
-    return df.sparkSession.read.parquet(path)
+    # An empty table has no folders to tell its columns from.
+    reader = df.sparkSession.read.schema(df.schema) if partition_by else df.sparkSession.read
+    return reader.parquet(path)
 
 
 @contextlib.contextmanager
