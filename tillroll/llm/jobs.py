@@ -6,13 +6,14 @@ applies one operator with production parameters and returns its result as plain
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.staging import checkpoint_dir
-from tillroll.llm import decontaminate, mixing, neighbours, repeats, secrets, sharding, simhash, toxicity, url_filter, warc
+from tillroll.llm import decontaminate, mixing, neighbours, repeats, secrets, sharding, simhash, tokens, toxicity, url_filter, warc
 
 N_SHARDS = 24
 URL_RULES = [
@@ -115,3 +116,17 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five nearest neighbours of one embedding in fifty."""
     return neighbours.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def tokenize_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Token count of every document, with digests of its token ids and of the text they decode to.
+
+    :param tokenizer: tokenizer file; by default the byte-level one in the folder ``TOKENIZER_DIR``
+    """
+    vocabulary = tokens.read_vocabulary(spark, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    done = tokens.decode_tokens(tokens.encode_texts(docs, vocabulary), vocabulary, out="decoded")
+    return done.select(
+        "doc_id", (F.octet_length("tokens") / tokens.ID.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
