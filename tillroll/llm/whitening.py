@@ -115,7 +115,8 @@ def _covariance(vectors: DataFrame, n: int, sums: tuple) -> np.ndarray:
         for frame in frames:
             for at, row in zip(frame["at"], frame["row"]):
                 rows[at] = rows.get(at, 0) + row
-        yield pd.DataFrame({"at": list(rows), "row": list(rows.values())})
+        if rows:
+            yield pd.DataFrame({"at": list(rows), "row": list(rows.values())})
 
     def frames(batches):
         return (pa.RecordBatch.from_pandas(f, schema=pa.schema({"at": pa.int32(), "row": pa.list_(pa.float64())}), preserve_index=False) for f in products(batches))
