@@ -70,15 +70,27 @@ def rfm_features(orders: DataFrame, scope: Scope, per_tenant: bool = False, defa
     """
     keys = _keys(per_tenant)
     df = scoped_orders(orders, scope, default, require_ts=True)
-    # One aggregation per (tenant, user); guests form one extra group whose latest
-    # order still counts for the snapshot.
-    per_user = stage(
-        df.groupBy(*keys, "user_id").agg(
-            F.max("order_ts").alias("_last"),
-            F.count(F.lit(1)).alias("frequency"),
-            money_sum("total").alias("monetary"),
-        )
+    per_user = df.groupBy(*keys, "user_id").agg(
+        F.max("order_ts").alias("_last"), F.count(F.lit(1)).alias("frequency"), money_sum("total").alias("monetary")
     )
+    return _features(per_user, keys)
+
+
+def rfm_features_from_totals(totals: DataFrame, per_tenant: bool = True) -> DataFrame:
+    """:func:`rfm_features` over all time from the daily totals of :mod:`tillroll.operators.daily`.
+
+    Reads no orders, so a nightly run has only the new ones to load beforehand.
+    """
+    keys = _keys(per_tenant)
+    per_user = totals.groupBy(*keys, "user_id").agg(
+        F.max("last_order_ts").alias("_last"), F.sum("orders").alias("frequency"), F.sum("revenue").alias("monetary")
+    )
+    return _features(per_user, keys)
+
+
+def _features(per_user: DataFrame, keys: list[str]) -> DataFrame:
+    """Features from one row per customer; guests are one more row, whose latest order counts for the snapshot."""
+    per_user = stage(per_user)
     snapshots = per_user.groupBy(*keys).agg(F.max("_last").alias("_snapshot"))
     customers = _attach(per_user.filter(F.col("user_id").isNotNull()), snapshots, keys, ["_snapshot"])
     return customers.select(

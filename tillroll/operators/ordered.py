@@ -7,10 +7,11 @@ each range in parallel. Spark samples the rows to choose the ranges; that only d
 evenly the work is spread, and the totals themselves are exact.
 
 Exact quantiles (linear interpolation between order statistics, Hyndman and Fan's
-definition 7) are built on it: the values are first counted by distinct value, so a
-value repeated any number of times is one row; the running count then locates the two
-order statistics around each requested position, and the interpolation is done in exact
-decimal arithmetic. Probabilities are fractions with a common denominator ``d``; an edge
+definition 7) need no order of all values. These are counted by distinct value, so a value
+repeated any number of times is one row, and then by bucket of similar size. The running
+count over the few buckets tells which of them hold the order statistics around each
+requested position, and only their values are looked at one by one. The interpolation is
+done in exact decimal arithmetic. Probabilities are fractions with a common denominator ``d``; an edge
 is carried as ``d * edge`` so that no rounding ever happens, and a value ``x`` lies
 above the edge exactly when ``d * x > d * edge``.
 """
@@ -26,6 +27,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.staging import join_small, stage
 
+#: Buckets between a value and its double. A bucket near 100,000.00 holds at most 2,500 amounts.
+BUCKETS = 4096
+
 
 def running_sum(df: DataFrame, values: dict[str, str], order: Sequence[Column], partition_by: Sequence[str] = ()) -> DataFrame:
     """Add running sums in ``order`` (row by row) and their group totals.
@@ -74,6 +78,15 @@ def quantile_denominator(probs: Sequence) -> int:
     return d
 
 
+def _bucket(value: str) -> Column:
+    """A whole number that never falls as the value rises, with 4096 steps for each doubling."""
+    size = F.abs(F.col(value).cast("double")) + 1
+    doublings = F.floor(F.log2(size))
+    return F.signum(F.col(value).cast("double")).cast("long") * (
+        doublings * BUCKETS + F.floor(size / F.pow(F.lit(2.0), doublings) * BUCKETS)
+    )
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence, partition_by: Sequence[str] = ()) -> DataFrame:
     """Exact linear-interpolation quantiles of ``value`` per group.
 
@@ -87,12 +100,12 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence, partition_by: Se
     d = quantile_denominator(fr)
     nums = [int(p * d) for p in fr]
     counts = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    ranked = running_sum(counts, {"_cum": "_c"}, [F.col(value).asc()], keys)
+    counts = counts.withColumn("_bucket", _bucket(value))
     # For each probability a/d: position (n - 1) * a / d = lo + rem / d; the order
-    # statistics at ranks lo and lo + (rem > 0) are located within this value's rank span.
+    # statistics at ranks lo and lo + (rem > 0) are located within a row's rank span.
     targets = []
     for i, a in enumerate(nums):
-        pos = f"((_cum_total - 1) * {a})"
+        pos = f"((_n - 1) * {a})"
         rem = f"pmod({pos}, {d})"
         lo = f"CAST(({pos} - {rem}) DIV {d} AS BIGINT)"
         hi = f"({lo} + CASE WHEN {rem} > 0 THEN 1 ELSE 0 END)"
@@ -101,10 +114,18 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence, partition_by: Se
             f"named_struct('i', {i}, 'lo_hit', {lo} >= {start} AND {lo} < _cum, "
             f"'hi_hit', {hi} >= {start} AND {hi} < _cum, 'rem', {rem})"
         )
-    target_array = F.expr(f"array({', '.join(targets)})")
-    hits = ranked.select(*keys, F.col(value).alias("_v"), F.explode(target_array).alias("_t")).filter(
-        F.col("_t.lo_hit") | F.col("_t.hi_hit")
+    target_array = F.expr(f"filter(array({', '.join(targets)}), t -> t.lo_hit OR t.hi_hit)")
+    group = Window.partitionBy(*keys)
+    so_far = group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    buckets = (
+        counts.groupBy(*keys, "_bucket").agg(F.sum("_c").alias("_c"))
+        .select(*keys, "_bucket", "_c", F.sum("_c").over(so_far).alias("_cum"), F.sum("_c").over(group).alias("_n"))
+        .filter(F.size(target_array) > 0)
+        .select(*keys, "_bucket", (F.col("_cum") - F.col("_c")).alias("_before"), "_n")
     )
+    within = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.join(buckets, [*keys, "_bucket"]).withColumn("_cum", F.col("_before") + F.sum("_c").over(within))
+    hits = ranked.select(*keys, F.col(value).alias("_v"), F.explode(target_array).alias("_t"))
     per_prob = hits.groupBy(*keys, F.col("_t.i").alias("i")).agg(
         F.max(F.when(F.col("_t.lo_hit"), F.col("_v"))).alias("_lo"),
         F.max(F.when(F.col("_t.hi_hit"), F.col("_v"))).alias("_hi"),

@@ -19,16 +19,20 @@ import functools
 import inspect
 import logging
 import sys
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.scope import Scope
-from tillroll.functions.staging import remove_staged, stage, staged_tables
+from tillroll.functions.staging import checkpoint_dir, remove_staged, stage, staged_tables
 from tillroll.operators import (
+    acquisition,
+    assortment,
     baskets,
     clustering,
     customers,
+    daily,
     finance,
     marketing,
     products,
@@ -62,6 +66,17 @@ def write_table(df: DataFrame, output: str | None) -> DataFrame:
     return df.sparkSession.read.parquet(output)
 
 
+def result_folder(spark: SparkSession) -> str | None:
+    """A new folder for results below the checkpoint folder, where all executors reach it."""
+    root = checkpoint_dir(spark)
+    return root and f"{root.rstrip('/')}/results-{uuid.uuid4().hex}"
+
+
+def _written(spark: SparkSession, df: DataFrame, output: str | None) -> DataFrame:
+    """Write a table that other jobs read: to ``output``, or else to a new folder."""
+    return write_table(df, output or result_folder(spark))
+
+
 def _cleans_up(job):
     """Run ``job``; when it wrote its result to ``output``, delete the intermediate
     tables it staged, since the returned DataFrame then reads only the output."""
@@ -179,8 +194,10 @@ def load_monthly_spend(spark: SparkSession, data_dir: str, output=None, rejected
     """Validate and merge the two monthly spend sheets into one cost table.
 
     Rows with a malformed month key go to ``rejected_output`` instead of the cost table;
-    by default that is ``<output>_rejected``, beside the written table.
+    by default that is ``<output>_rejected``, beside the written table. Without ``output`` the
+    tables go to a new folder below the checkpoint folder.
     """
+    output = output or result_folder(spark)
     if output and not rejected_output:
         rejected_output = f"{output.rstrip('/')}_rejected"
     costs, rejected = finance.monthly_spend(read_ad_spend(spark, data_dir), read_marketing_cost(spark, data_dir))
@@ -246,9 +263,11 @@ def _write_counts(spark: SparkSession, output: str, **counts: int) -> None:
 def dedupe_order_lines(spark: SparkSession, data_dir: str, output=None) -> DataFrame:
     """Order lines with re-sent copies removed.
 
-    With ``output``, a one-row table ``<output>_counts`` beside it says how many lines were
-    read and kept and how many copies were dropped.
+    A one-row table ``<output>_counts`` beside the written table says how many lines were read
+    and kept and how many copies were dropped. Without ``output`` the tables go to a new folder
+    below the checkpoint folder.
     """
+    output = output or result_folder(spark)
     lines = read_lines(spark, data_dir)
     clean = write_table(profiling.dedupe_lines(lines), output)
     if output:
@@ -261,9 +280,11 @@ def dedupe_order_lines(spark: SparkSession, data_dir: str, output=None) -> DataF
 def build_sales_table(spark: SparkSession, data_dir: str, output=None) -> DataFrame:
     """Distinct order lines with their order's customer, time and channel.
 
-    With ``output``, lines without a usable order go to ``<output>_rejected`` with their
-    reason, and ``<output>_counts`` says how many lines were kept, rejected and repeated.
+    Lines without a usable order go to ``<output>_rejected`` with their reason, and
+    ``<output>_counts`` says how many lines were kept, rejected and repeated. Without ``output``
+    the tables go to a new folder below the checkpoint folder.
     """
+    output = output or result_folder(spark)
     o, li = _ol(spark, data_dir)
     matched = sales.match_lines(o, li)
     if not output:
@@ -514,23 +535,21 @@ def frequent_itemsets(spark: SparkSession, data_dir: str, tenant_id=DEFAULT_TENA
 def top_itemsets(spark: SparkSession, data_dir: str, tenant_id=DEFAULT_TENANT, start=None, end=None, as_of=DEFAULT_AS_OF, min_support=0.01, n: int = 10, output=None) -> DataFrame:
     """The most frequent multi-SKU sets."""
     o, li = _ol(spark, data_dir)
-    sets, _ = baskets.mine(o, li, _scope(tenant_id, start, end, as_of), min_support)
-    return write_table(baskets.top_itemsets(sets, 2, n).select("items", "freq", "support"), output)
+    found = baskets.bundles(o, li, _scope(tenant_id, start, end, as_of), min_support)
+    return write_table(found.itemsets(2, n).select("items", "freq", "support"), output)
 
 
 def association_rules(spark: SparkSession, data_dir: str, tenant_id=DEFAULT_TENANT, start=None, end=None, as_of=DEFAULT_AS_OF, min_support=0.01, min_lift=1.2, n: int = 10, output=None) -> DataFrame:
     """The strongest association rules by lift."""
     o, li = _ol(spark, data_dir)
-    sets, _ = baskets.mine(o, li, _scope(tenant_id, start, end, as_of), min_support)
-    rules = baskets.top_rules(baskets.association_rules(sets, min_lift), n)
+    rules = baskets.bundles(o, li, _scope(tenant_id, start, end, as_of), min_support).rules(min_lift, n)
     return write_table(rules.select("antecedents", "consequents", "support", "confidence", "lift"), output)
 
 
 def association_rules_by_tenant(spark: SparkSession, data_dir: str, start=None, end=None, as_of=DEFAULT_AS_OF, min_support=0.01, min_lift=1.2, n: int = 10, output=None) -> DataFrame:
     """The strongest rules of every tenant, each mined on its own baskets."""
     o, li = _ol(spark, data_dir)
-    sets, keys = baskets.mine(o, li, _scope(None, start, end, as_of), min_support, per_tenant=True)
-    rules = baskets.top_rules(baskets.association_rules(sets, min_lift, keys), n, keys)
+    rules = baskets.bundles(o, li, _scope(None, start, end, as_of), min_support, per_tenant=True).rules(min_lift, n)
     return write_table(rules.select("tenant_id", "antecedents", "consequents", "support", "confidence", "lift"), output)
 
 
@@ -577,13 +596,64 @@ def repeat_purchase_interval(spark: SparkSession, data_dir: str, output=None) ->
 
 def repurchase_propensity(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, output=None) -> DataFrame:
     """Every customer's chance to order again within 90 days, learned from the last 90."""
-    return write_table(propensity.repurchase_propensity(read_orders(spark, data_dir), as_of), output)
+    return _written(spark, propensity.repurchase_propensity(read_orders(spark, data_dir), as_of), output)
 
 
 def cross_sell_recommendations(spark: SparkSession, data_dir: str, start=None, end=None, as_of=DEFAULT_AS_OF, n: int = 5, output=None) -> DataFrame:
     """Products to offer each customer of every tenant next, best first."""
     o, li = _ol(spark, data_dir)
-    return write_table(recommend.cross_sell(o, li, _scope(None, start, end, as_of), n), output)
+    return _written(spark, recommend.cross_sell(o, li, _scope(None, start, end, as_of), n), output)
+
+
+def customer_value_forecast(spark: SparkSession, data_dir: str, then=dt.date(2024, 6, 30), now=DEFAULT_AS_OF, output=None) -> DataFrame:
+    """What every tenant's customers will spend in the next twelve months, from those who looked alike a year ago."""
+    return _written(spark, propensity.value_forecast(read_orders(spark, data_dir), then, now), output)
+
+
+def customer_daily_totals(spark: SparkSession, data_dir: str, table=None, batch="all", output=None) -> DataFrame:
+    """The kept table of customers' orders and revenue per day, after loading the orders of ``data_dir``.
+
+    :param table: folder of the table; without it a new one is begun
+    :param batch: name of this delivery; a batch that was loaded before isn't loaded again
+    """
+    table = table or result_folder(spark)
+    daily.load_batch(read_orders(spark, data_dir), table, batch)
+    return write_table(daily.read_totals(spark, table), output)
+
+
+def marketing_payback(spark: SparkSession, data_dir: str, output=None) -> DataFrame:
+    """Months until the customers won in each month had repaid its marketing cost, all tenants together."""
+    costs, _ = finance.monthly_spend(read_ad_spend(spark, data_dir), read_marketing_cost(spark, data_dir))
+    return write_table(acquisition.marketing_payback(read_orders(spark, data_dir), costs), output)
+
+
+def acquisition_channel_value(spark: SparkSession, data_dir: str, last_first_order=dt.date(2024, 6, 30), output=None) -> DataFrame:
+    """First-year value of every tenant's customers by the channel of their first order."""
+    return write_table(acquisition.acquisition_channel_value(read_orders(spark, data_dir), last_first_order), output)
+
+
+# ---------------------------------------------------------------- products over time
+
+
+def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.sales(sales.match_lines(*_ol(spark, data_dir)))
+
+
+def product_name_history(spark: SparkSession, data_dir: str, output=None) -> DataFrame:
+    """Every product's names with their times, as a dimension table."""
+    return _written(spark, assortment.name_history(_sales(spark, data_dir)), output)
+
+
+def revenue_change_breakdown(
+    spark: SparkSession, data_dir: str, before=(dt.date(2023, 6, 30), dt.date(2024, 6, 29)), after=(dt.date(2024, 6, 30), DEFAULT_AS_OF), output=None,
+) -> DataFrame:
+    """Each tenant's change in product revenue on the year before, by cause."""
+    return write_table(assortment.revenue_change(_sales(spark, data_dir), before, after), output)
+
+
+def sku_demand_forecast(spark: SparkSession, data_dir: str, last_day=dt.date(2025, 6, 29), output=None) -> DataFrame:
+    """Weekly units to expect of every tenant's products."""
+    return _written(spark, assortment.demand_forecast(_sales(spark, data_dir), last_day), output)
 
 
 def _wrap_jobs() -> None:

@@ -8,12 +8,16 @@ and Catalyst prunes each scan to the columns that report needs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.scope import ALL_TIME, Scope
+from tillroll.functions.scope import ALL_TIME, Scope, minus_months
 from tillroll.functions.staging import remove_staged, stage, staged_tables
-from tillroll.operators import baskets, clustering, customers, finance, marketing, products, profiling
+from tillroll.operators import (
+    acquisition, assortment, baskets, clustering, customers, finance, marketing, products, profiling, propensity, recommend, retention, sales,
+)
 from tillroll.plans.jobs import DEFAULT_AS_OF
 from tillroll.sources.tables import read_ad_spend, read_lines, read_marketing_cost, read_orders
 
@@ -25,9 +29,11 @@ def tenant_reports(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> d
     trailing = Scope(as_of=as_of)
     keys = ["tenant_id"]
     sheets = {"ad_spend": read_ad_spend(spark, data_dir), "marketing_cost": read_marketing_cost(spark, data_dir)}
-    # Itemsets feed their own report, the top sets and the rules.
-    itemsets = stage(baskets.mine(orders, lines, trailing, 0.01, per_tenant=True)[0])
-    rules = baskets.top_rules(baskets.association_rules(itemsets, 1.2, keys), 10, keys)
+    # One set of baskets feeds the top itemsets and the rules.
+    found = baskets.bundles(orders, lines, trailing, 0.01, per_tenant=True)
+    clean_sales = stage(sales.sales(sales.match_lines(orders, lines)))
+    _, today = Scope(end=as_of).period()
+    year_ago = minus_months(today, 12)
     # RFM features are computed once and feed the RFM segments, their overview and k-means.
     features = stage(customers.rfm_features(orders, everyone, per_tenant=True))
     segments = stage(customers.score_rfm(features, keys))
@@ -59,9 +65,23 @@ def tenant_reports(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> d
         "yoy_revenue_change": products.yoy_revenue_change(orders, lines, trailing, per_tenant=True),
         "basket_size_change": products.basket_size_change(orders, trailing, per_tenant=True),
         "basket_size_delta": products.basket_size_delta(orders, trailing, per_tenant=True),
-        "frequent_itemsets": itemsets,
-        "top_itemsets": baskets.top_itemsets(itemsets, keys=keys).select("tenant_id", "items", "freq", "support"),
-        "association_rules": rules.select("tenant_id", "antecedents", "consequents", "support", "confidence", "lift"),
+        "closed_itemsets": found.closed().select("tenant_id", "items", "freq", "support"),
+        "top_itemsets": found.itemsets().select("tenant_id", "items", "freq", "support"),
+        "association_rules": found.rules().select("tenant_id", "antecedents", "consequents", "support", "confidence", "lift"),
+        "product_bundles": baskets.product_bundles(orders, lines, trailing, per_tenant=True),
+        "flat_bundles": baskets.flat_bundles(lines, everyone, per_tenant=True),
+        "cross_sell_recommendations": recommend.cross_sell(orders, lines, trailing),
+        "cohort_retention": retention.cohort_retention(orders),
+        "rfm_segment_migration": retention.segment_migration(orders, year_ago, today),
+        "repeat_purchase_interval": retention.repeat_purchase_interval(orders),
+        "repurchase_propensity": propensity.repurchase_propensity(orders, today),
+        "customer_value_forecast": propensity.value_forecast(orders, year_ago, today),
+        "acquisition_channel_value": acquisition.acquisition_channel_value(orders, year_ago),
+        "product_name_history": assortment.name_history(clean_sales),
+        "sku_demand_forecast": assortment.demand_forecast(clean_sales, today - dt.timedelta(days=(today.weekday() + 1) % 7)),
+        "revenue_change_breakdown": assortment.revenue_change(
+            clean_sales, (minus_months(today, 24), year_ago - dt.timedelta(days=1)), (year_ago, today)
+        ),
         "order_line_orphans": profiling.order_line_orphans(orders, lines),
     }
 
