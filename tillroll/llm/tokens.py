@@ -4,7 +4,7 @@ A text is cut into chunks (words with their leading space, numbers, runs of mark
 space), and merging never crosses them. Within a chunk a segment tree holds the merge rank of
 every adjacent pair: its root is the leftmost pair of lowest rank, and a merge changes three
 leaves, so a chunk of n bytes takes n log n steps at worst, however long it is. Chunks repeat,
-so each worker keeps what it has encoded, up to a fixed number of short ones.
+so each worker keeps the short ones that it has met lately, up to a fixed number.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 #: How byte-level tokenizers cut a text into chunks.
 CHUNKS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Chunks that a worker remembers, and the most characters of one.
-REMEMBERED, SHORT = 300_000, 48
+#: Half the number of chunks that a worker remembers, and the most characters of one.
+REMEMBERED, SHORT = 150_000, 48
 #: Id type of stored token files.
 ID = np.dtype("<u4")
 
@@ -52,6 +52,7 @@ class Vocabulary:
     merges: dict[tuple[int, int], tuple[int, int]]
     whole: dict[str, int]
     _known: dict[str, bytes] = field(default_factory=dict, repr=False)
+    _earlier: dict[str, bytes] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
         self._chunks = regex.compile(CHUNKS)
@@ -97,10 +98,10 @@ class Vocabulary:
     def _chunk(self, chunk: str) -> bytes:
         ids = self._known.get(chunk)
         if ids is None:
-            ids = np.array(merge([self._bytes[b] for b in chunk.encode()], self.merges), ID).tobytes()
+            ids = self._earlier.get(chunk) or np.array(merge([self._bytes[b] for b in chunk.encode()], self.merges), ID).tobytes()
             if len(chunk) <= SHORT:
-                if len(self._known) >= REMEMBERED:
-                    self._known.clear()
+                if len(self._known) >= REMEMBERED:  # what is still in use moves on, the rest is forgotten
+                    self._known, self._earlier = {}, self._known
                 self._known[chunk] = ids
         return ids
 
