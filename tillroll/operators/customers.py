@@ -22,6 +22,7 @@ from tillroll.functions.expr import money_sum, real_sku
 from tillroll.functions.scope import ALL_TIME, Scope, scoped_orders
 from tillroll.functions.staging import join_small, stage
 from tillroll.operators.ordered import (
+    edge_columns,
     exact_quantiles,
     quantile_denominator,
     quintile_probs,
@@ -45,7 +46,8 @@ def _literal_array(values) -> Column:
 def _attach(df: DataFrame, table: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
     """Attach per-group columns; without groups the single row is inlined as literals."""
     if keys:
-        return join_small(df, table.select(*keys, *cols), keys, "left")
+        # One row per group, stored so that no later step computes it again.
+        return join_small(df, stage(table.select(*keys, *cols)), keys, "left")
     row = table.first()
     for c in cols:
         v = row[c] if row is not None else None
@@ -122,19 +124,19 @@ def score_rfm(features: DataFrame, keys: list[str]) -> DataFrame:
         ).alias("_feature", "_value"),
     )
     edges = exact_quantiles(long, "_value", probs, [*keys, "_feature"])
-    wide = edges.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("_feature") == f, F.col("_edges"))).alias(f"_e{f}") for f in "rfm"]
-    )
-    df = _attach(features, wide, keys, ["_er", "_ef", "_em"])
+    of = {f: F.max(F.when(F.col("_feature") == f, F.col("_edges"))) for f in "rfm"}
+    wide = edges.groupBy(*keys).agg(*[c for f, array in of.items() for c in edge_columns(array, f"_{f}", len(probs))])
+    edge_names = [c for c in wide.columns if c not in keys]
+    df = _attach(features, wide, keys, edge_names)
     scored = (
-        df.withColumn("r_score", score_against("recency", "_er", d, ascending=False, size=len(probs)))
-        .withColumn("f_score", score_against("frequency", "_ef", d, size=len(probs)))
-        .withColumn("m_score", score_against("monetary", "_em", d, size=len(probs)))
-        .drop("_er", "_ef", "_em")
+        df.withColumn("r_score", score_against("recency", "_r", d, len(probs), ascending=False))
+        .withColumn("f_score", score_against("frequency", "_f", d, len(probs)))
+        .withColumn("m_score", score_against("monetary", "_m", d, len(probs)))
+        .drop(*edge_names)
         .withColumn("rfm_total", (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int"))
     )
     td = quantile_denominator(TERTILE_PROBS)
-    tertiles = exact_quantiles(scored, "rfm_total", TERTILE_PROBS, keys)
+    tertiles = exact_quantiles(scored, "rfm_total", TERTILE_PROBS, keys, few_values=True)
     with_t = _attach(scored, tertiles, keys, ["_edges"])
     scaled = F.col("rfm_total") * F.lit(td)
     segment = (
@@ -250,16 +252,17 @@ def rfm_segments_approx(orders: DataFrame, scope: Scope, accuracy: int = 10_000)
     """
     features = stage(rfm_features(orders, scope))
     probs = [i / 5 for i in range(6)]
-    edges = features.agg(
-        *[F.percentile_approx(c, probs, accuracy).alias(f"_e{c[0]}") for c in ("recency", "frequency", "monetary")]
+    found = features.agg(
+        *[F.percentile_approx(c, probs, accuracy).alias(f"_{c[0]}") for c in ("recency", "frequency", "monetary")]
     )
-    df = _attach(features, edges, [], ["_er", "_ef", "_em"])
+    edges = found.select(*[c for f in "rfm" for c in edge_columns(F.col(f"_{f}"), f"_{f}", 6)])
+    df = _attach(features, edges, [], edges.columns)
     scored = (
-        df.withColumn("r_score", score_against("recency", "_er", 1, ascending=False, size=6))
-        .withColumn("f_score", score_against("frequency", "_ef", 1, size=6))
-        .withColumn("m_score", score_against("monetary", "_em", 1, size=6))
+        df.withColumn("r_score", score_against("recency", "_r", 1, 6, ascending=False))
+        .withColumn("f_score", score_against("frequency", "_f", 1, 6))
+        .withColumn("m_score", score_against("monetary", "_m", 1, 6))
         .withColumn("rfm_total", (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int"))
-        .drop("_er", "_ef", "_em")
+        .drop(*edges.columns)
     )
     scored = stage(scored)
     t = scored.agg(F.percentile_approx("rfm_total", [1 / 3, 2 / 3], accuracy).alias("_t"))

@@ -18,6 +18,7 @@ above the edge exactly when ``d * x > d * edge``.
 
 from __future__ import annotations
 
+import functools
 from fractions import Fraction
 from math import lcm
 from typing import Sequence
@@ -87,84 +88,75 @@ def _bucket(value: str) -> Column:
     )
 
 
-def exact_quantiles(df: DataFrame, value: str, probs: Sequence, partition_by: Sequence[str] = ()) -> DataFrame:
+def exact_quantiles(
+    df: DataFrame, value: str, probs: Sequence, partition_by: Sequence[str] = (), few_values: bool = False
+) -> DataFrame:
     """Exact linear-interpolation quantiles of ``value`` per group.
 
     Returns one row per group with ``_edges``: for each probability, in the given
     order, ``d * quantile`` where ``d = quantile_denominator(probs)``. NULL values are
     ignored; a group with no values has no row. The quantile at ``p`` is the value at
     position ``p * (n - 1)`` of the ascending list, interpolated between neighbours.
+    With ``few_values``, for columns such as scores that can take only so many values, these are
+    ordered as they are, without buckets.
     """
     keys = list(partition_by)
     fr = _as_fractions(probs)
     d = quantile_denominator(fr)
     nums = [int(p * d) for p in fr]
     counts = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    counts = counts.withColumn("_bucket", _bucket(value))
-    # For each probability a/d: position (n - 1) * a / d = lo + rem / d; the order
-    # statistics at ranks lo and lo + (rem > 0) are located within a row's rank span.
-    targets = []
-    for i, a in enumerate(nums):
-        pos = f"((_n - 1) * {a})"
-        rem = f"pmod({pos}, {d})"
-        lo = f"CAST(({pos} - {rem}) DIV {d} AS BIGINT)"
-        hi = f"({lo} + CASE WHEN {rem} > 0 THEN 1 ELSE 0 END)"
-        start = "(_cum - _c)"
-        targets.append(
-            f"named_struct('i', {i}, 'lo_hit', {lo} >= {start} AND {lo} < _cum, "
-            f"'hi_hit', {hi} >= {start} AND {hi} < _cum, 'rem', {rem})"
-        )
-    target_array = F.expr(f"filter(array({', '.join(targets)}), t -> t.lo_hit OR t.hi_hit)")
+    counts = counts.withColumn("_bucket", F.lit(0) if few_values else _bucket(value))
+    # Probability a/d asks for position (n - 1) * a / d = low + rest / d: the value at rank
+    # ``low`` and, if there is a rest, a share of the way to the next one.
+    low = [F.expr(f"(_n - 1) * {a} div {d}") for a in nums]
+    rest = [F.expr(f"(_n - 1) * {a} % {d}") for a in nums]
+    high = [at + F.signum(r).cast("bigint") for at, r in zip(low, rest)]
     group = Window.partitionBy(*keys)
-    so_far = group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    buckets = (
-        counts.groupBy(*keys, "_bucket").agg(F.sum("_c").alias("_c"))
-        .select(*keys, "_bucket", "_c", F.sum("_c").over(so_far).alias("_cum"), F.sum("_c").over(group).alias("_n"))
-        .filter(F.size(target_array) > 0)
-        .select(*keys, "_bucket", (F.col("_cum") - F.col("_c")).alias("_before"), "_n")
-    )
     within = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.join(buckets, [*keys, "_bucket"]).withColumn("_cum", F.col("_before") + F.sum("_c").over(within))
-    hits = ranked.select(*keys, F.col(value).alias("_v"), F.explode(target_array).alias("_t"))
-    per_prob = hits.groupBy(*keys, F.col("_t.i").alias("i")).agg(
-        F.max(F.when(F.col("_t.lo_hit"), F.col("_v"))).alias("_lo"),
-        F.max(F.when(F.col("_t.hi_hit"), F.col("_v"))).alias("_hi"),
-        F.max("_t.rem").alias("_rem"),
-    )
-    edge = F.col("_lo") * F.lit(d) + F.col("_rem") * (F.col("_hi") - F.col("_lo"))
-    return per_prob.groupBy(*keys).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("i", edge.alias("e")))), lambda s: s["e"]).alias("_edges")
+    if few_values:
+        searched = counts.withColumn("_before", F.lit(0)).withColumn("_n", F.sum("_c").over(group))
+    else:
+        so_far = group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        holds = functools.reduce(Column.__or__, [(F.col("_before") <= rank) & (rank < F.col("_cum")) for rank in (*low, *high)])
+        buckets = (
+            counts.groupBy(*keys, "_bucket").agg(F.sum("_c").alias("_size"))
+            .select(*keys, "_bucket", "_size", F.sum("_size").over(so_far).alias("_cum"), F.sum("_size").over(group).alias("_n"))
+            .withColumn("_before", F.col("_cum") - F.col("_size")).filter(holds).select(*keys, "_bucket", "_before", "_n")
+        )
+        searched = counts.join(buckets, [*keys, "_bucket"])
+    ranked = searched.withColumn("_cum", F.col("_before") + F.sum("_c").over(within))
+    # The value at a rank is the first one whose running count exceeds it.
+    at = lambda rank: F.min(F.when(F.col("_cum") > rank, F.col(value)))
+    found = ranked.groupBy(*keys).agg(
+        F.first("_n").alias("_n"), *[at(r).alias(f"_low{i}") for i, r in enumerate(low)], *[at(r).alias(f"_high{i}") for i, r in enumerate(high)]
     )
+    edges = [F.col(f"_low{i}") * F.lit(d) + r * (F.col(f"_high{i}") - F.col(f"_low{i}")) for i, r in enumerate(rest)]
+    return found.select(*keys, F.array(*edges).alias("_edges"))
 
 
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def score_against(x: str, edges: str, d: int, ascending: bool = True, size: int | None = None) -> Column:
-    """Quantile bin of column ``x`` given the scaled edges in column ``edges``.
+def edge_columns(array: Column, prefix: str, size: int) -> list[Column]:
+    """The edges of an array as columns ``<prefix>0``, ``<prefix>1`` ..., as :func:`score_against` takes them."""
+    return [F.get(array, F.lit(i)).alias(f"{prefix}{i}") for i in range(size)]
+
+
+def score_against(x: str, edges: str, d: int, size: int, ascending: bool = True) -> Column:
+    """Quantile bin of column ``x`` given the scaled edges in the columns ``<edges>0`` to ``<edges><size - 1>``.
 
     ``greatest(1, #distinct edges < x)``; reversed, the score is ``k + 1 - score`` with
     ``k = greatest(1, #distinct edges - 1)``. A NULL ``x`` scores NULL. Edges are
-    ascending, so an edge is distinct when it differs from its predecessor; with
-    ``size`` (the number of edges) the count is unrolled into one plain SQL expression
-    that whole-stage codegen compiles.
+    ascending, so an edge is distinct when it differs from its predecessor. One plain SQL
+    expression over plain columns, which whole-stage codegen compiles.
     """
-    xs, es = _q(x), _q(edges)
-    scaled = f"({xs} * {int(d)})"
-    if size is None:
-        distinct = f"array_distinct({es})"
-        below = f"size(filter({distinct}, e -> e < {scaled}))"
-        n_distinct = f"size({distinct})"
-    else:
-        e = [f"try_element_at({es}, {i + 1})" for i in range(size)]
-        new = ["true"] + [f"({e[i]} <> {e[i - 1]})" for i in range(1, size)]
-        below = " + ".join(f"(CASE WHEN {e[i]} < {scaled} AND {new[i]} THEN 1 ELSE 0 END)" for i in range(size))
-        n_distinct = " + ".join(f"(CASE WHEN {new[i]} THEN 1 ELSE 0 END)" for i in range(size))
-    score = f"greatest(1, {below})"
+    xs, e = _q(x), [_q(f"{edges}{i}") for i in range(size)]
+    new = ["true"] + [f"({e[i]} <> {e[i - 1]})" for i in range(1, size)]
+    score = f"greatest(1, {' + '.join(f'int({e[i]} < {xs} * {int(d)} AND {new[i]})' for i in range(size))})"
     if not ascending:
-        score = f"(greatest(1, ({n_distinct}) - 1) + 1 - {score})"
-    return F.expr(f"CASE WHEN {xs} IS NOT NULL AND {es} IS NOT NULL THEN CAST({score} AS INT) END")
+        score = f"(greatest(1, {' + '.join(f'int({n})' for n in new)} - 1) + 1 - {score})"
+    return F.expr(f"CASE WHEN {xs} IS NOT NULL AND {e[0]} IS NOT NULL THEN {score} END")
 
 
 def quintile_probs(q: int = 5) -> list[Fraction]:
@@ -191,14 +183,11 @@ def quantile_score(
     d = quantile_denominator(probs)
     edges = exact_quantiles(df, col, probs, partition_by)
     keys = list(partition_by)
+    edges = edges.select(*keys, *edge_columns(F.col("_edges"), "_edge", len(probs)))
     if keys:
         with_edges = join_small(df, edges, keys, "left")
     else:
         row = edges.first()
-        values = row["_edges"] if row else None
-        if values:
-            with_edges = df.withColumn("_edges", F.array(*[F.lit(v) for v in values]))
-        else:
-            with_edges = df.withColumn("_edges", F.lit(None).cast(edges.schema["_edges"].dataType))
-    score = score_against(col, "_edges", d, ascending, size=len(probs))
-    return with_edges.withColumn(out, score).drop("_edges")
+        with_edges = df.withColumns({c: F.lit(row[c] if row else None).cast(edges.schema[c].dataType) for c in edges.columns})
+    score = score_against(col, "_edge", d, len(probs), ascending)
+    return with_edges.withColumn(out, score).drop(*[f"_edge{i}" for i in range(len(probs))])
