@@ -75,3 +75,8 @@ def test_map_versions_are_kept(spark):
     (one, first), (two, second) = read_slot_map(spark, path, 1), read_slot_map(spark, path)
     assert (one, two, len(first), len(second)) == (1, 2, 4096, 4096)
     assert set(first) == set(range(4)) and set(second) == set(range(5))
+
+
+def test_columns_of_any_name_stay(spark):
+    docs = spark.createDataFrame([(1, "x", 5)], "doc_id long, text string, order int")
+    assert shard_documents(docs, 2).first()["order"] == 5

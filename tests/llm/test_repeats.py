@@ -64,4 +64,11 @@ def test_empty_table_and_null_id(spark):
     assert remove_repeats(spark.createDataFrame([], DOCS)).count() == 0
     text = " ".join(words(5, 200))
     docs = spark.createDataFrame([(1, text), (None, text)], "doc_id long, text string")
-    assert {r.doc_id: r.n_removed for r in remove_repeats(docs).collect()} == {1: len(text), None: 0}
+    assert {r.doc_id: r.n_removed for r in remove_repeats(docs).collect()} == {1: len(text), None: len(text)}
+
+
+def test_rows_that_share_an_id_keep_their_own_text(spark):
+    shared, own = " ".join(words(5, 60)), " ".join(words(6, 60))
+    rows = [(1, shared), (2, shared), (1, own), (None, own[:50]), (None, shared)]
+    got = sorted((str(r.doc_id), bytes(r.kept).decode()) for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), length=100).collect())
+    assert got == sorted([("1", ""), ("2", ""), ("1", own), ("None", own[:50]), ("None", "")])

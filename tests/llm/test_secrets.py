@@ -69,7 +69,17 @@ def test_scan_covers_every_row(spark):
 
 
 def test_words_of_the_documents_are_cheap(spark):
-    prose = ["The answer was incorrect, but patience helps."] * 6
+    prose = [f"Answer {i} was incorrect, but patience helps." for i in range(6)]
     texts = [*prose, "Your password is incorrect", "the secret is patience", "the secret is qxvjwkzpfm"]
     got = {r.doc_id: [s.kind for s in r.secrets] for r in scan_secrets(documents(spark, texts)).collect()}
     assert [got[i] for i in (6, 7, 8)] == [[], [], ["credential"]]
+
+
+def test_repeated_secrets_are_not_learned_as_words(spark):
+    """However many documents leak the same made-up value, it is found in all of them."""
+    prose = ["the password is incorrect, try again", "an incorrect answer", "incorrect sums", "not incorrect", "so incorrect!", "incorrect"]
+    for n in (1, 5, 50):
+        texts = [f"note {i}: the secret is qxvjwkzpfm" for i in range(n)] + ["copied words zzqqxxjjvvkk"] * 9 + prose
+        rows = scan_secrets(documents(spark, texts)).collect()
+        found = {r.doc_id: [s.kind for s in r.secrets] for r in rows if r.secrets}
+        assert found == {i: ["credential"] for i in range(n)}

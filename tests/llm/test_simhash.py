@@ -87,3 +87,10 @@ def test_empty_table_repeated_rows_and_null_ids(spark):
     rows = [(3, "same text"), (3, "same text"), (None, "same text"), (None, "alone")]
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((str(r.doc_id), str(r.component_id)) for r in got) == [("3", "3"), ("3", "3"), ("None", "3"), ("None", "None")]
+
+
+def test_one_row_of_each_group_stays(spark):
+    one, two = " ".join(words(8, 60)), " ".join(words(9, 60))
+    rows = [(5, one), (5, two), (3, one), (3, one), (None, two), (None, "alone"), (None, "alone"), (8, None), (9, "")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(3, one), (5, two), (None, "alone"), (8, None)]))

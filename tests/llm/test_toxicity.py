@@ -1,7 +1,9 @@
 import random
 
+import numpy as np
+
 from tests.llm.corpus import DOCS, ODD_TEXTS, documents, words
-from tillroll.llm.toxicity import GRADES, drop_toxic, score_toxicity, train_severity
+from tillroll.llm.toxicity import GRADES, drop_toxic, fit_severity, score_toxicity, train_severity
 
 #: Stand-ins for insults, made up for these tests; the last two share a stem.
 BAD = ["grumbleface", "snotwit", "dunderclod", "mudheaded", "mudheadish"]
@@ -40,3 +42,9 @@ def test_without_labels_nothing_is_toxic(spark):
     model = train_severity(documents(spark, texts(8, 3)), none)
     assert not any(r.toxic for r in score_toxicity(documents(spark, texts(8, 3)), model).collect())
     assert score_toxicity(spark.createDataFrame([], DOCS), model).count() == 0
+
+
+def test_texts_that_share_some_features_all_count():
+    shared = list(range(8))
+    texts = [(np.array([*shared, 200 + i % 2, 1000 + i], np.int32), i % 2 == 0) for i in range(100)]
+    assert 200 in fit_severity(texts).weights

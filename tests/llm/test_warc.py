@@ -5,9 +5,10 @@ import random
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.functions.staging import checkpoint_dir
-from tillroll.llm.warc import read_warc, write_warc
+from tillroll.llm.warc import open_store, read_warc, write_warc
 
 
 def digest(text):
@@ -53,3 +54,16 @@ def test_a_payload_of_many_megabytes(spark):
     folder = f"{checkpoint_dir(spark)}/{uuid.uuid4().hex}"
     write_warc(spark.createDataFrame([(1, "u", "0123456789" * 1_800_000)], "page_id long, url string, html string"), folder)
     assert [(r.payload_bytes, len(r.payload)) for r in read_warc(spark, folder).collect()] == [(18_000_000, 18_000_000)]
+
+
+def test_ranges_are_read_in_tasks_of_their_own(spark, tmp_path):
+    pages = spark.createDataFrame([(i, "u", str(i) * 500) for i in range(400)], "page_id long, url string, html string")
+    write_warc(pages.repartition(4), str(tmp_path / "w"))
+    records = read_warc(spark, str(tmp_path / "w"), range_bytes=4000)
+    tasks = records.groupBy(F.spark_partition_id()).count().count()
+    assert records.count() == 400 and tasks > 8
+
+
+def test_addresses_of_spark_stores():
+    store, path = open_store("s3a://bucket/folder/file.gz?region=eu-west-1")
+    assert store.type_name == "s3" and path == "bucket/folder/file.gz"

@@ -109,7 +109,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur more than once."""
     done = repeats.remove_repeats(read_table(spark, data_dir, "documents"), length=400)
     return done.select(
-        "doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+        "doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        (F.col("n_removed") > 0).alias("repeated"),
     )
 
 

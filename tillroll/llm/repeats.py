@@ -199,15 +199,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """Remove every byte covered by a string of ``length`` bytes that also starts elsewhere.
 
     Texts are taken as UTF-8 bytes, NULL as an empty one; no string runs across documents. All
-    copies of a passage go, the first one included. Ids must be unique: a row with a NULL id
-    counts as another place but is itself kept whole, and rows that share an id share spans.
+    copies of a passage go, the first one included. Rows count as places of their own, also where
+    ids are NULL or repeated.
 
     :returns: ``doc_id``, ``n_bytes``, ``n_removed``, ``removed`` (maximal runs of bytes, end
         exclusive), ``kept`` (the other bytes, which may begin or end inside a character)
     """
     data = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), data.alias("data"))
+    # Rows are told apart by id and text: rows equal in both lose the same bytes.
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(id_col, data).alias("id"), data.alias("data"))
     spans = repeated_spans(texts, length, group).groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     remove = F.pandas_udf(_remove, "kept binary, n_removed long, removed array<struct<start: long, end: long>>")
-    done = texts.join(spans, "id", "left").select("id", F.length("data").cast("long").alias("n_bytes"), remove("data", "spans").alias("r"))
-    return done.select(F.col("id").alias("doc_id"), "n_bytes", "r.n_removed", "r.removed", "r.kept")
+    done = texts.join(spans, "id", "left").select("doc_id", F.length("data").cast("long").alias("n_bytes"), remove("data", "spans").alias("r"))
+    return done.select("doc_id", "n_bytes", "r.n_removed", "r.removed", "r.kept")

@@ -37,6 +37,10 @@ _CONTEXT = re.compile(
 )
 _CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "key", "credential")
 
+#: A credential word in lower-case text, and one with the value behind it, as the JVM reads patterns.
+_KEYWORD = "passw|passphrase|passcode|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credential"
+_VALUE = rf"""(?:{_KEYWORD})[a-z0-9_-]*+["']?(?:\s*+(?::=|=>|[:=])\s*+|\s++is:?\s++)["'`]?\S++"""
+
 #: Bits from which a value counts as a real secret: about what a throttled attack can't try.
 MIN_BITS = 36.0
 #: Characters whose guess cost is computed at once; longer values are judged in overlapping windows.
@@ -71,13 +75,20 @@ def _alphabet_bits(char: str) -> float:
 def rank_words(docs: DataFrame, text_col: str = "text") -> list[str]:
     """Lower-case words by the number of documents that hold them, most first.
 
+    What follows a credential word is no evidence of a common word, however many documents repeat
+    it, and neither are the copies of a single text.
+
     Where the list would exceed ``MOST_WORDS``, it ends before the first number of documents
     whose words don't all fit.
     """
-    found = F.array_distinct(F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(r"\p{L}+"), F.lit(0)))
+    low = F.lower(F.col(text_col))
+    prose = F.when(low.rlike(_KEYWORD), F.regexp_replace(low, _VALUE, " ")).otherwise(low)
+    found = F.array_distinct(F.regexp_extract_all(prose, F.lit(r"\p{L}+"), F.lit(0)))
+    texts = F.xxhash64(text_col).alias("text")
     counts = stage(
-        docs.select(F.explode(found).alias("word")).where(F.length("word").between(3, _LONGEST_WORD))
-        .groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_DOCUMENTS)
+        docs.select(texts, F.explode(found).alias("word")).where(F.length("word").between(3, _LONGEST_WORD))
+        .groupBy("word").agg(F.count("*").alias("n"), F.min("text").alias("one"), F.max("text").alias("other"))
+        .where((F.col("n") >= LEAST_DOCUMENTS) & (F.col("one") != F.col("other"))).select("word", "n")
     )
     least, total = None, 0
     for n, words in sorted(counts.groupBy("n").agg(F.count("*")).collect(), reverse=True):

@@ -84,8 +84,8 @@ def shard_documents(docs: DataFrame, n_shards: int, id_col: str = "doc_id", text
     spark = docs.sparkSession
     size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long") + RECORD_BYTES
     virtual = F.pmod(F.xxhash64(id_col, text_col), F.lit(n_slots)).cast("int")
-    own = [F.col(f"`{c}`") for c in docs.columns if c not in ("size", "virtual_slot", "shard", "slot", "order")]
-    placed = docs.select(*own, size.alias("size"), virtual.alias("virtual_slot"), F.xxhash64(id_col, text_col).alias("order"))
+    own = [F.col(f"`{c}`") for c in docs.columns if c not in ("size", "virtual_slot", "shard", "slot")]
+    placed = docs.select(*own, size.alias("size"), virtual.alias("virtual_slot"), F.xxhash64(id_col, text_col).alias("_place_in_slot"))
 
     totals = placed.groupBy("virtual_slot").agg(F.count("*").alias("n"), F.sum("size").alias("size")).collect()
     version, before = read_slot_map(spark, map_path) if map_path and _exists(spark, map_path) else (0, even_map(n_shards, n_slots))
@@ -99,7 +99,7 @@ def shard_documents(docs: DataFrame, n_shards: int, id_col: str = "doc_id", text
         table.drop("start").coalesce(1).write.mode("append").parquet(map_path)
     where = stage(table).select(F.col("slot").alias("virtual_slot"), "shard", "start")
 
-    order = Window.partitionBy("virtual_slot").orderBy("order", id_col)
+    order = Window.partitionBy("virtual_slot").orderBy("_place_in_slot", id_col)
     place = F.col("start") + F.row_number().over(order) - 1
     # The map has n_slots rows.
     return placed.join(F.broadcast(where), "virtual_slot").select(

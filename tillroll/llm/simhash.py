@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.staging import stage
@@ -180,6 +180,19 @@ def fingerprint_links(prints: DataFrame, distance: int, block: int = BLOCK) -> D
     return dealt.mapInPandas(lambda rows: _link_keys(rows, distance), "a long, b long")
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, distance: int) -> DataFrame:
+    """``doc_id``, ``text_hash``, fingerprint ``fp`` and ``component_id`` of every row."""
+    marked = stage(docs.select(
+        F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), fingerprint_column(F.col(text_col), shingle).alias("fp")
+    ))
+    prints = stage(marked.groupBy("fp").agg(F.min("doc_id").alias("id")))
+    groups = connected_components(fingerprint_links(prints.where("id is not null"), distance))
+    named = prints.join(groups, prints["id"] == groups["node"], "left").select(
+        "fp", F.coalesce("component", "id").alias("component_id")
+    )
+    return marked.join(named, "fp")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, shingle: int = 4, distance: int = 4
 ) -> DataFrame:
@@ -193,13 +206,7 @@ def near_duplicates(
     :returns: ``doc_id``, ``fingerprint`` (16 hex digits), ``component_id`` (smallest id of
         the group)
     """
-    marked = stage(docs.select(F.col(id_col).cast("long").alias("doc_id"), fingerprint_column(F.col(text_col), shingle).alias("fp")))
-    prints = stage(marked.groupBy("fp").agg(F.min("doc_id").alias("id")))
-    groups = connected_components(fingerprint_links(prints.where("id is not null"), distance))
-    named = prints.join(groups, prints["id"] == groups["node"], "left").select(
-        "fp", F.coalesce("component", "id").alias("component_id")
-    )
-    return marked.join(named, "fp").select(
+    return _grouped(docs, id_col, text_col, shingle, distance).select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -207,8 +214,19 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, shingle: int = 4, distance: int = 4
 ) -> DataFrame:
-    """``docs`` without those whose near-duplicate group has a smaller id; all columns stay."""
-    extra = near_duplicates(docs, id_col, text_col, shingle=shingle, distance=distance).where(
-        "doc_id <> component_id"
-    ).select(F.col("doc_id").alias(id_col))
-    return docs.join(extra, id_col, "left_anti")
+    """One row of each near-duplicate group of ``docs``, with all its columns.
+
+    That is the row with the smallest id; a NULL id comes last. Rows are judged one by one, so
+    repeated ids and repeated rows are no exception. Groups that have only NULL ids are formed
+    by equal fingerprints.
+    """
+    rows = _grouped(docs, id_col, text_col, shingle, distance)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash")).alias("first")
+    group = F.coalesce(F.col("component_id").cast("string"), F.hex("fp"))
+    kept = rows.groupBy(F.col("component_id").isNull(), group).agg(first).select(
+        F.xxhash64("first.doc_id", "first.text_hash").alias("_row"), F.col("first.text_hash").alias("_text")
+    )
+    marked = docs.withColumns({"_row": F.xxhash64(F.col(id_col).cast("long"), F.xxhash64(text_col)), "_text": F.xxhash64(text_col)})
+    same = Window.partitionBy("_row", "_text").orderBy("_row")
+    once = marked.join(kept, ["_row", "_text"]).withColumn("_copy", F.row_number().over(same)).where("_copy = 1")
+    return once.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -86,7 +86,7 @@ def _indicators(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
 
 def fit_severity(texts: Iterable[tuple[np.ndarray, bool]], steps: int = 400, ridge: float = 1e-4) -> Severity:
     """Fit the model to (features, toxic) pairs; without both classes nothing is ever toxic."""
-    pairs = list({(np.unique(r)[:8].tobytes(), t): (r, t) for r, t in texts}.values())  # copies teach nothing new
+    pairs = list({(r.tobytes(), t): (r, t) for r, t in texts}.values())  # copies teach nothing new
     rows, toxic = [r for r, _ in pairs], np.array([t for _, t in pairs], bool)
     chosen = _indicators(rows, toxic) if toxic.any() and not toxic.all() else np.empty(0, np.int64)
     if not len(chosen):

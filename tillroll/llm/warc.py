@@ -143,6 +143,12 @@ def _parse(record: bytes) -> dict:
     }
 
 
+def open_store(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of an address and the path in it; Spark's S3 schemes are pyarrow's ``s3``."""
+    scheme, colon, rest = uri.partition("://")
+    return fs.FileSystem.from_uri(f"s3://{rest}" if colon and scheme in ("s3a", "s3n") else uri)
+
+
 def read_warc(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Records of all gzip-compressed WARC files in a folder, read in byte ranges.
 
@@ -159,7 +165,7 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) ->
         columns = [c.split()[0] for c in RECORD.split(", ")]
         for pdf in batches:
             for uri, start in zip(pdf.path, pdf.start):
-                store, name = fs.FileSystem.from_uri(uri)
+                store, name = open_store(uri)
                 with store.open_input_file(name) as file:
                     rows, size = [], 0
                     for member in _members(file, start, min(start + range_bytes, file.size())):
@@ -171,7 +177,8 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) ->
                     if rows:
                         yield pd.DataFrame(rows, columns=columns)
 
-    return ranges.repartition("path", "start").mapInPandas(read, RECORD)
+    # Ranges are tiny rows, which Spark would put into one task unless told their number.
+    return ranges.repartition(ranges.count() or 1, "path", "start").mapInPandas(read, RECORD)
 
 
 def new_archive_folder(root: str) -> str:
