@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,3 +70,15 @@ def test_unusable_vectors_take_no_part(spark):
     got = found(nearest_neighbours(spark.createDataFrame(rows, VECTORS), F.col("vec_id") % 20 == 0))
     assert [i for i, _ in got.pop(0)] == [5, 3] and not got
     assert nearest_neighbours(spark.createDataFrame([], VECTORS), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_footrule_leaves_few_cosines(spark, monkeypatch):
+    """Most vectors of a file are ruled out by their order of pivots alone."""
+    r = np.random.default_rng(4)
+    vectors, pivots = r.normal(size=(4000, 32)), neighbours._unit(r.normal(size=(64, 32)))
+    ranks, counted = neighbours.pivot_ranks(vectors, pivots), []
+    table = pd.DataFrame({"id": range(4000), "vector": [v.tobytes() for v in vectors], "ranks": [x.tobytes() for x in ranks]})
+    exact = neighbours.cosine
+    monkeypatch.setattr(neighbours, "cosine", lambda a, b: counted.append(len(a)) or exact(a, b))
+    found = neighbours._search_file(table[:50], table, 5)
+    assert len(found) == 250 and max(counted) < 4000 / 5

@@ -2,9 +2,10 @@
 
 Every vector is described by the order in which it sees a fixed set of pivots: close vectors
 see them in a similar order. Each vector is posted in the inverted files of its nearest
-pivots, and a query reads the files of its own nearest pivots. There, every vector is ranked
-by the exact cosine: the orders of near-copies are almost equal and can't tell which of them
-are nearest.
+pivots, and a query reads the files of its own nearest pivots. There, vectors are ranked by how
+far their order is from the query's (Spearman's footrule), and the best tenth is ranked again by
+the exact cosine. The orders of near-copies are almost equal and can't tell which of them are
+nearest, so vectors just behind the last of that tenth are ranked again as well, however many.
 
 Pivots are a bounded sample; all vectors are indexed. Files and query sets are cut into
 blocks of bounded size, so no task holds more than one block of each, however many vectors
@@ -25,11 +26,11 @@ from tillroll.functions.staging import stage
 
 #: Pivots in all, files that a vector is posted in, and files that a query reads.
 PIVOTS, POSTED, READ = 128, 4, 32
+#: Share of a file that is ranked again by cosine, and the least number of its vectors.
+RERANKED, LEAST_RERANKED = 0.1, 32
+#: How much farther than that the order of another vector may be, in ranks for each pivot.
+MARGIN = 1 / 3
 BLOCK = 4096
-#: Cosines that a task holds at once.
-CELLS = 1 << 21
-#: More than the rounding error of a cosine from a matrix product.
-ROUNDING = 1e-12
 
 
 def usable(vector: Column) -> Column:
@@ -64,9 +65,12 @@ def _post(rows: DataFrame, pivots: np.ndarray, files: int) -> DataFrame:
             vectors = np.array(pdf.vector.tolist(), np.float64).reshape(len(pdf), -1)
             ranks = pivot_ranks(vectors, pivots)
             row, pivot = np.nonzero(ranks < files)
-            yield pd.DataFrame({"pivot": pivot, "id": pdf.id.to_numpy()[row], "vector": [v.tobytes() for v in vectors[row]]})
+            yield pd.DataFrame({
+                "pivot": pivot, "id": pdf.id.to_numpy()[row], "vector": [v.tobytes() for v in vectors[row]],
+                "ranks": [r.tobytes() for r in ranks[row]],
+            })
 
-    return rows.select("id", "vector").mapInPandas(post, "pivot int, id long, vector binary")
+    return rows.select("id", "vector").mapInPandas(post, "pivot int, id long, vector binary, ranks binary")
 
 
 def _search_file(queries: pd.DataFrame, posted: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -76,18 +80,16 @@ def _search_file(queries: pd.DataFrame, posted: pd.DataFrame, k: int) -> pd.Data
         return pd.DataFrame(columns=columns)
     posted = posted.sort_values("id")
     ids, out = posted.id.to_numpy(), []
+    ranks = np.frombuffer(b"".join(posted.ranks), np.int16).reshape(len(posted), -1)
     vectors = np.frombuffer(b"".join(posted.vector), np.float64).reshape(len(posted), -1)
-    units, size = _unit(vectors), max(1, CELLS // len(posted))
-    for start in range(0, len(queries), size):
-        part = queries.iloc[start : start + size]
-        asked = np.frombuffer(b"".join(part.vector), np.float64).reshape(len(part), -1)
-        for query, vector, near in zip(part.id, asked, _unit(asked) @ units.T):
-            near[ids == query] = -np.inf
-            last = np.partition(near, -k)[-k] if k < len(near) else -np.inf
-            best = np.flatnonzero((near >= last - ROUNDING) & (near > -np.inf))  # ties are told apart below
-            scores = cosine(vectors[best], np.broadcast_to(vector, vectors[best].shape))
-            top = np.argsort(-scores, kind="stable")[:k]
-            out.append(pd.DataFrame({"query_id": query, "vec_id": ids[best[top]], "score": scores[top]}))
+    size = max(LEAST_RERANKED, k + 1, math.ceil(RERANKED * len(posted)))
+    for query, vector, rank in zip(queries.id, queries.vector, queries.ranks):
+        footrule = np.abs(ranks - np.frombuffer(rank, np.int16)).sum(axis=1, dtype=np.int32)
+        last = np.partition(footrule, size - 1)[size - 1] if size < len(posted) else footrule.max()
+        near = np.flatnonzero((footrule <= last + MARGIN * ranks.shape[1]) & (ids != query))
+        scores = cosine(vectors[near], np.broadcast_to(np.frombuffer(vector, np.float64), vectors[near].shape))
+        top = np.argsort(-scores, kind="stable")[:k]
+        out.append(pd.DataFrame({"query_id": query, "vec_id": ids[near[top]], "score": scores[top]}))
     return pd.concat(out)
 
 
