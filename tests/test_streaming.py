@@ -18,7 +18,7 @@ from tests.shop import LINE_ROWS, lines_df, orders_df
 from tillroll.functions.scope import Scope
 from tillroll.operators import marketing
 from tillroll.plans import streaming_jobs
-from tillroll.streaming.sink import ChangeTable
+from tillroll.streaming.sink import batch_writer, newest_rows
 
 ORDER_TYPES = pa.schema(
     [("order_id", pa.int64()), ("tenant_id", pa.int32()), ("user_id", pa.int64()), ("order_ts", pa.timestamp("us")),
@@ -103,13 +103,15 @@ def test_resent_lines_count_once_across_batches(spark):
     assert (1, None) not in got and got[(1, "NOSKU")] == (1, 1, 40.0)
 
 
-def test_result_table_keeps_the_newest_rows_through_full_copies(spark):
+def test_result_table_keeps_the_newest_rows(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="tillroll-table-"), "table")
-    table = ChangeTable(path, ["k"], full_after=2)
-    for batch in range(7):
-        table.upsert(spark.createDataFrame([(batch % 3, batch), (10 + batch, batch)], "k int, v int"), batch)
-    want = {0: 6, 1: 4, 2: 5, **{10 + i: i for i in range(7)}}
-    assert dict(map(tuple, table.read(spark).collect())) == want
-    table.upsert(spark.createDataFrame([(0, 6), (16, 6)], "k int, v int"), 6)  # the last batch again
-    assert dict(map(tuple, ChangeTable(path, ["k"]).read(spark).collect())) == want
-    assert len(os.listdir(path)) < 7
+    rows = lambda: dict(map(tuple, newest_rows(spark, path, ["k"], "k int, v int").collect()))
+    assert rows() == {}
+    write = batch_writer(path)
+    for batch in range(12):
+        write(spark.createDataFrame([(batch % 3, batch), (10 + batch, batch)], "k int, v int"), batch)
+    want = {0: 9, 1: 10, 2: 11, **{10 + i: i for i in range(12)}}
+    assert rows() == want
+    write(spark.createDataFrame([(2, 11), (21, 11)], "k int, v int"), 11)  # the last batch again
+    write(spark.createDataFrame([], "k int, v int"), 12)
+    assert rows() == want

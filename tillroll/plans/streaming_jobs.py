@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.functions.staging import checkpoint_dir
 from tillroll.plans.jobs import DEFAULT_TENANT
 from tillroll.streaming import reports
-from tillroll.streaming.sink import ChangeTable
+from tillroll.streaming.sink import newest_rows
 
 
 def _folders(spark: SparkSession, name: str, table: str | None, state: str | None) -> tuple[str, str]:
@@ -34,31 +34,19 @@ def _folders(spark: SparkSession, name: str, table: str | None, state: str | Non
     return f"{run}/table", f"{run}/state"
 
 
-def _finish(spark: SparkSession, query, table: ChangeTable, columns: list[str], schema: str) -> DataFrame:
-    query.awaitTermination()
-    df = table.read(spark)
-    if df is None:
-        df = spark.createDataFrame([], schema)
-    return df.select(*columns)
-
-
 def streaming_channel_performance(spark: SparkSession, data_dir: str, tenant_id=DEFAULT_TENANT, table=None, state=None) -> DataFrame:
     """Orders and revenue per channel, maintained from the order feed in ``data_dir``."""
     table, state = _folders(spark, "channel_performance", table, state)
-    t = ChangeTable(table, ["channel"])
-    q = reports.start_channel_performance(reports.order_feed(spark, data_dir), t, state, tenant_id)
-    return _finish(spark, q, t, ["channel", "orders", "revenue"], "channel int, orders bigint, revenue decimal(28,2)")
+    reports.start_channel_performance(reports.order_feed(spark, data_dir), table, state, tenant_id).awaitTermination()
+    return newest_rows(spark, table, ["channel"], "channel int, orders bigint, revenue decimal(28,2)")
 
 
 def streaming_monthly_revenue(spark: SparkSession, data_dir: str, table=None, state=None) -> DataFrame:
     """Revenue, orders and AOV per tenant and month, maintained from the order feed."""
     table, state = _folders(spark, "monthly_revenue", table, state)
-    t = ChangeTable(table, ["tenant_id", "month"])
-    q = reports.start_monthly_revenue(reports.order_feed(spark, data_dir), t, state)
-    return _finish(
-        spark, q, t, ["tenant_id", "month", "revenue", "orders", "aov"],
-        "tenant_id int, month string, revenue decimal(28,2), orders bigint, aov double",
-    )
+    reports.start_monthly_revenue(reports.order_feed(spark, data_dir), table, state).awaitTermination()
+    columns = "tenant_id int, month string, revenue decimal(28,2), orders bigint, aov double"
+    return newest_rows(spark, table, ["tenant_id", "month"], columns)
 
 
 def streaming_new_customers(spark: SparkSession, data_dir: str, table=None, state=None) -> DataFrame:
@@ -67,18 +55,14 @@ def streaming_new_customers(spark: SparkSession, data_dir: str, table=None, stat
     ``table`` keeps the first order of each customer; the result counts them by month.
     """
     table, state = _folders(spark, "new_customers", table, state)
-    t = ChangeTable(table, ["tenant_id", "user_id"])
-    q = reports.start_new_customers(reports.order_feed(spark, data_dir), t, state)
-    first_orders = _finish(spark, q, t, ["tenant_id", "first_order"], "tenant_id int, first_order timestamp_ntz")
-    return reports.new_customers(first_orders)
+    reports.start_new_customers(reports.order_feed(spark, data_dir), table, state).awaitTermination()
+    columns = "tenant_id int, user_id bigint, first_order timestamp_ntz"
+    return reports.new_customers(newest_rows(spark, table, ["tenant_id", "user_id"], columns))
 
 
 def streaming_sku_revenue(spark: SparkSession, data_dir: str, table=None, state=None) -> DataFrame:
     """Lines, units and revenue per tenant and SKU, maintained from the line feed."""
     table, state = _folders(spark, "sku_revenue", table, state)
-    t = ChangeTable(table, ["tenant_id", "sku"])
-    q = reports.start_sku_revenue(reports.line_feed(spark, data_dir), t, state)
-    return _finish(
-        spark, q, t, ["tenant_id", "sku", "lines", "units", "revenue"],
-        "tenant_id int, sku string, lines bigint, units bigint, revenue decimal(28,2)",
-    )
+    reports.start_sku_revenue(reports.line_feed(spark, data_dir), table, state).awaitTermination()
+    columns = "tenant_id int, sku string, lines bigint, units bigint, revenue decimal(28,2)"
+    return newest_rows(spark, table, ["tenant_id", "sku"], columns)

@@ -5,7 +5,7 @@ rows can arrive in any order and in any number of files. The running aggregates
 in Spark's state store, keyed by the report's groups; no watermark is set because the
 reports must accept an order imported long after its time (a month is never closed).
 Progress is kept in the query's checkpoint folder, and results are published through
-:class:`~tillroll.streaming.sink.ChangeTable`, so a stopped query resumes without
+:mod:`tillroll.streaming.sink`, so a stopped query resumes without
 losing or double-counting rows.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.expr import month_key, ratio
 from tillroll.sources.tables import LINES_SCHEMA, LINES_TABLE, ORDERS_SCHEMA, ORDERS_TABLE
-from tillroll.streaming.sink import ChangeTable
+from tillroll.streaming.sink import batch_writer
 
 #: State stores of a query at most. Unlike batch shuffles they can't be merged at run time.
 STATE_PARTITIONS = 400
@@ -89,15 +89,15 @@ def new_customers(first_orders: DataFrame) -> DataFrame:
     )
 
 
-def _start(updates: DataFrame, table: ChangeTable, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    """Keep ``table`` current; a query keeps the number of state partitions that it began with."""
+def _start(updates: DataFrame, table: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Keep the table in the folder ``table`` current; a query keeps the number of state partitions that it began with."""
     conf, name = updates.sparkSession.conf, "spark.sql.shuffle.partitions"
     batch_partitions = conf.get(name)
     conf.set(name, str(min(int(batch_partitions), STATE_PARTITIONS)))
     try:  # the query copies the session's settings when it starts
         return (
             updates.writeStream.outputMode("update")
-            .foreachBatch(table.upsert)
+            .foreachBatch(batch_writer(table))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True}))
             .start()
@@ -106,21 +106,21 @@ def _start(updates: DataFrame, table: ChangeTable, checkpoint: str, trigger: dic
         conf.set(name, batch_partitions)
 
 
-def start_channel_performance(orders: DataFrame, table: ChangeTable, checkpoint: str, tenant_id: int | None, trigger=None) -> StreamingQuery:
+def start_channel_performance(orders: DataFrame, table: str, checkpoint: str, tenant_id: int | None, trigger=None) -> StreamingQuery:
     """Keep ``table`` (channel, orders, revenue) current as orders arrive."""
     return _start(channel_performance_updates(orders, tenant_id), table, checkpoint, trigger)
 
 
-def start_monthly_revenue(orders: DataFrame, table: ChangeTable, checkpoint: str, trigger=None) -> StreamingQuery:
+def start_monthly_revenue(orders: DataFrame, table: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Keep ``table`` (tenant_id, month, revenue, orders, aov) current as orders arrive."""
     return _start(monthly_revenue_updates(orders), table, checkpoint, trigger)
 
 
-def start_sku_revenue(lines: DataFrame, table: ChangeTable, checkpoint: str, trigger=None) -> StreamingQuery:
+def start_sku_revenue(lines: DataFrame, table: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Keep ``table`` (tenant_id, sku, lines, units, revenue) current as lines arrive."""
     return _start(sku_revenue_updates(lines), table, checkpoint, trigger)
 
 
-def start_new_customers(orders: DataFrame, table: ChangeTable, checkpoint: str, trigger=None) -> StreamingQuery:
+def start_new_customers(orders: DataFrame, table: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Keep ``table`` (tenant_id, user_id, first_order) current; :func:`new_customers` counts its months."""
     return _start(first_order_updates(orders), table, checkpoint, trigger)

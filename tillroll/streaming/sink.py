@@ -1,81 +1,35 @@
-"""A keyed result table maintained by a streaming query.
+"""Result tables of streaming queries: plain Parquet, one folder for the changes of each batch.
 
-Each micro-batch writes only the rows that it changed, into its own folder
-``<path>/batch=<id>``; readers take the newest row of every key. After some batches the
-current rows are written out whole as ``<path>/full=<id>``, so a reader never opens more
-than a few folders.
-
-A replayed batch (after a failure between the write and the query's commit) writes the same
-rows to the same folder, so nothing is lost or counted twice, without a transactional table
-format. A folder counts once its ``_COMMITTED`` marker exists, written after the data
-(independent of the cluster's ``_SUCCESS`` marker setting). Folders are listed through
-Hadoop's file system API, so any cluster file system (HDFS, object stores) works.
+A batch that is replayed after a failure writes the same rows to the same folder, so nothing is
+lost or counted twice. The newest row of every key is the table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MARKER = "_COMMITTED"
-BATCH, FULL = "batch=", "full="
-
-
-class ChangeTable:
-    """Keyed table stored as the changes of each micro-batch since the last full copy.
-
-    Folders that a full copy has replaced are deleted one full copy later, if this object
-    wrote them; those of earlier runs stay and are no longer read.
-    """
-
-    def __init__(self, path: str, keys: list[str], full_after: int = 20):
-        self.path = path.rstrip("/")
-        self.keys = list(keys)
-        self.full_after = full_after
-        self._written: list[str] = []
-        self._replaced: list[str] = []
-
-    def _hadoop(self, spark: SparkSession, name: str = ""):
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
-        return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _current(self, spark: SparkSession) -> list[str]:
-        """Committed folders that make up the table: the last full copy and later batches."""
-        root, fs = self._hadoop(spark)
-        names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
-        ids = {kind: sorted(int(n[len(kind):]) for n in names if n.startswith(kind)) for kind in (BATCH, FULL)}
-        done = lambda name: fs.exists(self._hadoop(spark, f"{name}/{MARKER}")[0])
-        full = next((i for i in reversed(ids[FULL]) if done(f"{FULL}{i}")), None)
-        later = [f"{BATCH}{i}" for i in ids[BATCH] if (full is None or i > full) and done(f"{BATCH}{i}")]
-        return later if full is None else [f"{FULL}{full}", *later]
+def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that stores the changed rows of each batch below ``path``."""
+    return lambda changes, batch: changes.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch}")
 
-    def _latest(self, spark: SparkSession, names: list[str]) -> DataFrame:
-        rows = spark.read.parquet(*[f"{self.path}/{name}" for name in names])
-        if len(names) == 1:
-            return rows
-        values = [c for c in rows.columns if c not in self.keys]
-        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_batch").alias("_row"))
-        return newest.select(*self.keys, "_row.*")
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        """The newest row of every key; None before the first batch."""
-        names = self._current(spark)
-        return self._latest(spark, names).drop("_batch") if names else None
+def newest_rows(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
+    """The table as of the last batch; empty before the first one.
 
-    def _publish(self, rows: DataFrame, name: str) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/{name}")
-        marker, fs = self._hadoop(rows.sparkSession, f"{name}/{MARKER}")
-        fs.create(marker, True).close()
-        self._written.append(name)
-
-    def upsert(self, updates: DataFrame, batch_id: int) -> None:
-        """Replace the rows whose keys appear in ``updates`` (one row each) and add the new ones."""
-        spark = updates.sparkSession
-        self._publish(updates.withColumn("_batch", F.lit(batch_id).cast("bigint")), f"{BATCH}{batch_id}")
-        names = self._current(spark)
-        if len(names) > self.full_after:
-            self._publish(self._latest(spark, names), f"{FULL}{batch_id}")
-            for name in self._replaced:
-                folder, fs = self._hadoop(spark, name)
-                fs.delete(folder, True)
-            self._replaced, self._written = self._written[:-1], self._written[-1:]
+    :param schema: columns of the table, keys included
+    """
+    empty = spark.createDataFrame([], schema)
+    try:
+        changes = spark.read.schema(f"{schema}, batch bigint").parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return empty
+    values = [c for c in empty.columns if c not in keys]
+    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("row"))
+    return newest.select(*keys, "row.*").select(*empty.columns)
