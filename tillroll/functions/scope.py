@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.expr import real_sku
 
+#: Column that stored tables are split by: the month of the order, as ``yyyy-MM``.
+MONTH = "order_month"
+
 ALL_TIME = ("all", 0)
 TWELVE_MONTHS = ("months", 12)
 THREE_MONTHS = ("months", 3)
@@ -92,6 +95,16 @@ def in_period(ts: Column | str, period: tuple[dt.date | None, dt.date | None]) -
     return cond
 
 
+def _in_months(df: DataFrame, period: tuple[dt.date | None, dt.date | None]) -> DataFrame:
+    """``df`` without months outside the period, if it is split by month: those aren't read."""
+    if MONTH not in df.columns:
+        return df
+    for day, keep in zip(period, (F.col(MONTH).__ge__, F.col(MONTH).__le__)):
+        if day is not None:
+            df = df.filter(keep(F.lit(f"{day:%Y-%m}")))
+    return df
+
+
 def scoped_orders(orders: DataFrame, scope: Scope, default=ALL_TIME, require_ts: bool = False) -> DataFrame:
     """Orders of the scope's tenant inside its period.
 
@@ -103,7 +116,7 @@ def scoped_orders(orders: DataFrame, scope: Scope, default=ALL_TIME, require_ts:
         df = df.filter(F.col("tenant_id") == F.lit(scope.tenant_id))
     period = scope.period(default)
     if period != (None, None):
-        df = df.filter(in_period("order_ts", period))
+        df = _in_months(df, period).filter(in_period("order_ts", period))
     elif require_ts:
         df = df.filter(F.col("order_ts").isNotNull())
     return df
@@ -131,5 +144,6 @@ def scoped_lines(
         li = li.filter(F.col("tenant_id") == F.lit(scope.tenant_id))
     if drop_placeholders:
         li = li.filter(real_sku("sku"))
+    li = _in_months(li, scope.period(default)).drop(MONTH)
     # Joining on both keys keeps exactly the lines whose tenant is their order's tenant.
     return li.join(o.select(*keep), ["order_id", "tenant_id"], "inner")

@@ -56,6 +56,10 @@ AD_SPEND_TABLE = "ad_spend"
 MARKETING_COST_TABLE = "marketing_cost"
 
 
+#: A data folder that begins like this names a database of :mod:`tillroll.sources.store`.
+CATALOG = "catalog:"
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` inside a data folder (``<dir>/<name>.parquet``)."""
     return os.path.join(data_dir, f"{name}.parquet")
@@ -82,12 +86,19 @@ def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per order: ``order_id, tenant_id, user_id, order_ts, total, channel, items_count``."""
+    """One row per order: ``order_id, tenant_id, user_id, order_ts, total, channel, items_count``.
+
+    Tables of a catalog also have the month that they are split by.
+    """
+    if data_dir.startswith(CATALOG):
+        return spark.table(f"`{data_dir.removeprefix(CATALOG)}`.`{ORDERS_TABLE}`")
     return read_table(spark, table_path(data_dir, ORDERS_TABLE), ORDERS_SCHEMA)
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order line (re-sent copies included), typed as ``LINES_SCHEMA``."""
+    if data_dir.startswith(CATALOG):
+        return spark.table(f"`{data_dir.removeprefix(CATALOG)}`.`{LINES_TABLE}`")
     return read_table(spark, table_path(data_dir, LINES_TABLE), LINES_SCHEMA)
 
 
