@@ -1,4 +1,7 @@
-"""A kept table of every customer's orders per day, fed by batches of orders.
+"""Kept tables that answer questions about customers without reading the orders again.
+
+One holds every customer's orders per day, fed by batches of orders. The other holds who ordered
+in which month, from which the number of different customers of any period follows exactly.
 
 Each batch is summed up per tenant, customer and day and stored in a folder of its own, so
 loading one reads nothing that was loaded before, and loading it again changes nothing. The
@@ -11,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.expr import money_sum
+from tillroll.functions.expr import money_sum, month_key
 
 KEYS = ("tenant_id", "user_id", "order_date")
 
@@ -57,3 +60,22 @@ def read_totals(spark: SparkSession, table: str) -> DataFrame:
         F.sum("orders").alias("orders"), F.sum("orders_with_total").alias("orders_with_total"),
         F.sum("revenue").cast("decimal(28,2)").alias("revenue"), F.max("last_order_ts").alias("last_order_ts"),
     )
+
+
+def customer_bitmaps(orders: DataFrame) -> DataFrame:
+    """Who ordered in which month, as bitmaps: exact like a list of customers, and as easy to merge as a sketch.
+
+    One row per tenant, month and range of 32,768 customer numbers in which somebody ordered, with
+    a bit for each. Orders without a customer or a time take no part.
+    """
+    timed = orders.filter(F.col("user_id").isNotNull() & F.col("order_ts").isNotNull())
+    return timed.groupBy("tenant_id", month_key("order_ts").alias("month"), F.bitmap_bucket_number("user_id").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("user_id")).alias("customers")
+    )
+
+
+def distinct_customers(bitmaps: DataFrame, first: str, last: str) -> DataFrame:
+    """Exact number of different customers of each tenant in the months ``first`` to ``last`` (``yyyy-MM``)."""
+    months = bitmaps.filter(F.col("month").between(first, last))
+    merged = months.groupBy("tenant_id", "bucket").agg(F.bitmap_or_agg("customers").alias("customers"))
+    return merged.groupBy("tenant_id").agg(F.sum(F.bitmap_count("customers")).alias("customers"))

@@ -621,6 +621,19 @@ def customer_daily_totals(spark: SparkSession, data_dir: str, table=None, batch=
     return write_table(daily.read_totals(spark, table), output)
 
 
+def active_customers_by_tenant(spark: SparkSession, data_dir: str, first="2024-07", last="2025-06", table=None, output=None) -> DataFrame:
+    """Exact number of different customers of every tenant over some months.
+
+    :param table: folder with the stored customers of each month; without it they are taken from
+        the orders and stored first
+    """
+    if table is None:
+        months = _written(spark, daily.customer_bitmaps(read_orders(spark, data_dir)), None)
+    else:
+        months = spark.read.parquet(table)
+    return write_table(daily.distinct_customers(months, first, last), output)
+
+
 def marketing_payback(spark: SparkSession, data_dir: str, output=None) -> DataFrame:
     """Months until the customers won in each month had repaid its marketing cost, all tenants together."""
     costs, _ = finance.monthly_spend(read_ad_spend(spark, data_dir), read_marketing_cost(spark, data_dir))
