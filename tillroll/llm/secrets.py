@@ -10,6 +10,7 @@ fewer documents hold them; the documents themselves tell how many do.
 
 from __future__ import annotations
 
+import functools
 import math
 import re
 from collections.abc import Iterator
@@ -37,9 +38,10 @@ _CONTEXT = re.compile(
 )
 _CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "key", "credential")
 
-#: A credential word in lower-case text, and one with the value behind it, as the JVM reads patterns.
-_KEYWORD = "passw|passphrase|passcode|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credential"
-_VALUE = rf"""(?:{_KEYWORD})[a-z0-9_-]*+["']?(?:\s*+(?::=|=>|[:=])\s*+|\s++is:?\s++)["'`]?\S++"""
+#: Credential words in lower-case text, and one with the value behind it, as the JVM reads patterns.
+_KEYWORDS = ("passw", "passphrase", "passcode", "pwd", "secret", "token", "credential",
+             *(kind + joint + "key" for kind in ("api", "access", "private") for joint in ("", "_", "-")))
+_VALUE = rf"""(?:{"|".join(_KEYWORDS)})[a-z0-9_-]*+["']?(?:\s*+(?::=|=>|[:=])\s*+|\s++is:?\s++)["'`]?\S++"""
 
 #: Bits from which a value counts as a real secret: about what a throttled attack can't try.
 MIN_BITS = 36.0
@@ -82,7 +84,9 @@ def rank_words(docs: DataFrame, text_col: str = "text") -> list[str]:
     whose words don't all fit.
     """
     low = F.lower(F.col(text_col))
-    prose = F.when(low.rlike(_KEYWORD), F.regexp_replace(low, _VALUE, " ")).otherwise(low)
+    # Plain searches rule out nearly all texts at a fraction of the pattern's cost.
+    holds = functools.reduce(Column.__or__, [F.contains(low, F.lit(word)) for word in _KEYWORDS])
+    prose = F.when(holds, F.regexp_replace(low, _VALUE, " ")).otherwise(low)
     found = F.array_distinct(F.regexp_extract_all(prose, F.lit(r"\p{L}+"), F.lit(0)))
     texts = F.xxhash64(text_col).alias("text")
     counts = stage(

@@ -31,6 +31,8 @@ PREFIXES = (4, 5, 6)
 MIN_Z = 4.0
 #: Times that share must be the share of clean ones, so long clean texts don't collect evidence.
 MIN_LIFT = 10.0
+#: Lowest features by which near-copies know each other.
+SKETCH = 16
 _MEMO = 1 << 18
 
 
@@ -72,10 +74,17 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _indicators(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """Features that are clearly and many times more frequent in toxic texts."""
+    """Features that are clearly and many times more frequent in toxic texts.
+
+    Near-copies are one piece of evidence: texts with the same lowest features count once, with
+    the features of all of them.
+    """
     shares = []
     for label in (True, False):
-        own = [np.unique(r) for r, t in zip(rows, toxic) if t == label]
+        alike: dict[bytes, list[np.ndarray]] = {}
+        for features in (np.unique(r) for r, t in zip(rows, toxic) if t == label):
+            alike.setdefault(features[:SKETCH].tobytes(), []).append(features)
+        own = [np.unique(np.concatenate(group)) for group in alike.values()]
         seen = np.bincount(np.concatenate([np.empty(0, np.int32), *own]), minlength=BUCKETS)
         shares.append((seen, max(len(own), 1)))
     (n1, m1), (n0, m0) = shares
