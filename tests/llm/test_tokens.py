@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents
 from tillroll.llm.jobs import tokenize_documents
-from tillroll.llm.tokens import Vocabulary, decode_tokens, encode_texts, merge, read_vocabulary
+from tillroll.llm.tokens import MergeTable, Vocabulary, decode_tokens, encode_and_decode, encode_texts, merge, merge_rows, read_vocabulary
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
@@ -36,6 +36,8 @@ def test_merges_are_those_of_repeated_searches():
             i = min(pairs)[1]
             want[i : i + 2] = [merges[want[i], want[i + 1]][1]]
         assert merge(given, merges) == want
+        row = np.array([given + [-1] * (32 - len(given)), [-1] * 32])
+        assert [i for i in merge_rows(row, MergeTable(merges, 9))[0].tolist() if i >= 0] == want
 
 
 def test_random_texts_agree_with_the_tokenizers_library(library, vocabulary):
@@ -68,7 +70,8 @@ def test_tables(spark, library, vocabulary):
         assert r.again == r.text and r.severity == "x"
         assert (r.tokens is None) == (r.text is None)
         assert r.text is None or ids(r.tokens) == library.encode(r.text, add_special_tokens=False).ids
-    assert encode_texts(docs.limit(0), vocabulary).count() == 0
+    assert [(r.tokens, r.again) for r in encode_and_decode(docs, vocabulary, decoded="again").collect()] == [(r.tokens, r.again) for r in rows]
+    assert encode_texts(docs.limit(0), vocabulary).count() == 0 == encode_and_decode(docs.limit(0), vocabulary).count()
 
 
 def test_job_digests(spark, library, tmp_path):

@@ -126,7 +126,7 @@ def tokenize_documents(spark: SparkSession, data_dir: str, tokenizer: str | None
     """
     vocabulary = tokens.read_vocabulary(spark, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    done = tokens.decode_tokens(tokens.encode_texts(docs, vocabulary), vocabulary, out="decoded")
+    done = tokens.encode_and_decode(docs, vocabulary)
     return done.select(
         "doc_id", (F.octet_length("tokens") / tokens.ID.itemsize).cast("long").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
