@@ -74,3 +74,16 @@ def test_shuffle_join_fallbacks_give_the_same_answers(spark, monkeypatch):
     seg = jobs.kmeans_segments_by_tenant(spark, sf_dir("0.001"))
     feats = customers.rfm_features(read_orders(spark, sf_dir("0.001")), Scope(), per_tenant=True)
     assert seg.count() == feats.count()
+
+
+def test_many_rows_in_small_files_are_not_broadcast(spark):
+    """Numbers in a row compress to a fraction of what they take in memory."""
+    from tillroll.functions.staging import estimated_bytes, join_small, stage
+
+    many = stage(spark.range(2_000_000).selectExpr("id", "id div 1000 AS part"))
+    few = stage(spark.range(1000).selectExpr("id", "id div 1000 AS part"))
+    assert estimated_bytes(many) < 32 * 1024 * 1024
+    lookups = spark.range(3_000_000)
+    assert "BroadcastHashJoin" not in join_small(lookups, many, "id")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in join_small(lookups, few, "id")._jdf.queryExecution().executedPlan().toString()
+    assert join_small(lookups, many, "id").count() == 2_000_000
