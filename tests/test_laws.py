@@ -150,6 +150,14 @@ def test_nightly_report_covers_every_tenant(spark, orders):
     assert reports["segment_overview"] == tenants
 
 
+def test_nightly_index_only_reads_written_reports(spark):
+    """All reports in one plan would hold their side tables in memory at the same time."""
+    from tillroll.plans.nightly import tenant_analytics_report
+
+    plan = _plan(tenant_analytics_report(spark, sf_dir("0.001")))
+    assert "Join" not in plan and "Window" not in plan
+
+
 def test_nightly_rows_of_one_tenant_equal_its_own_reports(spark):
     """Every report that also exists for a single tenant."""
     from tillroll.plans.nightly import tenant_reports
